@@ -27,7 +27,7 @@ def converted(col: SpecColumn) -> Column:
     """The field converted to its declared type; null for empty input or when it does not fit."""
     raw = _text(col.name)
     if col.kind == "id":
-        return F.col(col.name).cast("bigint")
+        return F.expr(f"try_cast(trim(cast(`{col.name}` as string)) as bigint)")
     if col.kind == "text":
         return F.when(F.length(raw) > 0, raw)
     if col.kind == "date":
@@ -51,7 +51,7 @@ def violation(col: SpecColumn) -> Column | None:
     """Reason text when the field breaks its declared type or length, else null."""
     if col.kind == "text" and col.length:
         return F.when(F.char_length(_text(col.name)) > col.length, F.lit(f"{col.name} longer than {col.length}"))
-    if col.kind in ("date", "rating"):
+    if col.kind in ("date", "rating", "id"):
         return F.when(~empty_input(col) & converted(col).isNull(), F.lit(f"{col.name} not a valid {col.kind}"))
     return None
 
@@ -120,7 +120,7 @@ def quality_profile(raw: DataFrame, spec: TableSpec, table_name: str) -> DataFra
         if c.kind in ("date", "rating"):
             invalid = nonempty & converted(c).isNull()
         elif c.kind == "id":
-            invalid = nonempty & F.col(c.name).cast("bigint").isNull()
+            invalid = nonempty & converted(c).isNull()
         else:
             invalid = F.lit(False)
         aggs += [
