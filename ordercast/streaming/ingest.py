@@ -16,8 +16,8 @@ micro-batch is handled by ``foreachBatch`` with DataFrame operations only. Every
 between micro-batches (the first arrival, the last slices' maxima, the seen keys) is written under
 the query's checkpoint folder, one sub-folder per micro-batch id, so a restart or a replayed
 micro-batch recomputes and overwrites exactly its own outputs. Sinks are partitioned by
-(batch_id, micro-batch id) and written with dynamic partition overwrite: delivering a batch again
-replaces its rows instead of doubling them.
+micro-batch id and written with dynamic partition overwrite: delivering a batch again replaces
+its rows instead of doubling them. Each fact row also records ``batch_id``, its slice number.
 """
 
 from __future__ import annotations
@@ -89,6 +89,12 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -
     )
 
 
+def deliver(rows: DataFrame, fact_path: str) -> None:
+    """Write rows (with their ``mb`` column) to the fact folder, replacing what those micro-batch
+    ids delivered before. A retried or replayed delivery therefore never doubles rows."""
+    _overwrite_partitions(rows, fact_path, [_MB])
+
+
 def decode_stream_records(records: DataFrame) -> DataFrame:
     """Envelopes with decoded fact fields, quarantine reason and event time in microseconds."""
     text = payload_text("data")
@@ -278,7 +284,7 @@ class OrderIngest:
         emitted = self._emit_bounded(candidates, mb) if self.options.bounded else self._emit_first(candidates, mb)
 
         fact = emitted.select(F.col("batch").alias("batch_id"), *FACT_COLUMNS).withColumn(_MB, F.lit(mb).cast("bigint"))
-        _overwrite_partitions(fact, self.paths.fact, ["batch_id", _MB])
+        deliver(fact, self.paths.fact)
         written = spark.read.parquet(self.paths.fact).where(F.col(_MB) == mb)
         seen_rows = written.select(F.col("OrderID").alias("k"), F.unix_micros("OrderDate").alias("d"))
         _overwrite_partitions(seen_rows.withColumn(_MB, F.lit(mb).cast("bigint")), self._seen_path(), [_MB])

@@ -12,7 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordercast.sources.record_log import read_record_stream
-from ordercast.streaming.ingest import IngestOptions, IngestPaths, OrderIngest, batch_metrics, read_fact, read_side
+from ordercast.streaming.ingest import (
+    IngestOptions,
+    IngestPaths,
+    OrderIngest,
+    batch_metrics,
+    deliver,
+    read_fact,
+    read_side,
+)
 
 BASE = dt.datetime(2026, 3, 1, 12, 0, 0)
 # (batch, key, event time) -- None stands for a JSON null
@@ -86,6 +94,6 @@ def test_replayed_batch_is_not_doubled(spark, scratch):
     before = read_fact(spark, paths.fact).count()
     # deliver the rows of micro-batch 2 again, as a retried batch would
     rows = spark.read.parquet(paths.fact).where(F.col("mb") == 2)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "mb").parquet(paths.fact)
+    deliver(rows, paths.fact)
     assert read_fact(spark, paths.fact).count() == before
     assert ingest.paths.fact == paths.fact
