@@ -49,6 +49,13 @@ def _facts_of(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return read_fact(spark, paths.fact).select(*FACT_COLUMNS)
 
 
+def _redeliver(spark: SparkSession, paths: IngestPaths, mb: int) -> None:
+    """Deliver micro-batch ``mb`` to the fact sink a second time with the same rows, as a retry does."""
+    held = work_path(spark, "redelivery")
+    spark.read.parquet(paths.fact).where(F.col("mb") == mb).write.parquet(held)
+    deliver(spark.read.parquet(held), paths.fact)
+
+
 def ingest_orders_stream(spark: SparkSession, root: str) -> DataFrame:
     """The streaming job: decode, drop late and repeated orders, append survivors to the fact table."""
     return _facts_of(spark, run_ingest(spark, root))
@@ -87,8 +94,7 @@ def ingest_orders_restart(spark: SparkSession, root: str) -> DataFrame:
     # the sink receives its last micro-batch a second time, as after a crash before commit
     last = spark.read.parquet(paths.fact).agg(F.max("mb")).collect()[0][0]
     if last is not None:
-        again = spark.read.parquet(paths.fact).where(F.col("mb") == last)
-        deliver(again, paths.fact)
+        _redeliver(spark, paths, last)
     return _facts_of(spark, paths)
 
 
@@ -97,11 +103,10 @@ def idempotent_batch_append(spark: SparkSession, root: str) -> DataFrame:
     paths = run_ingest(spark, root)
     fact = spark.read.parquet(paths.fact)
     bounds = fact.agg(F.min("batch_id"), F.max("batch_id")).collect()[0]
-    for batch_id in {bounds[0], bounds[1]} - {None}:
-        holders = [r[0] for r in fact.where(F.col("batch_id") == batch_id).select("mb").distinct().collect()]
-        for mb in holders:
-            # a retry delivers the same micro-batch id with the same rows
-            deliver(spark.read.parquet(paths.fact).where(F.col("mb") == mb), paths.fact)
+    wanted = [b for b in {bounds[0], bounds[1]} if b is not None]
+    holders = sorted(r[0] for r in fact.where(F.col("batch_id").isin(wanted)).select("mb").distinct().collect())
+    for mb in holders:
+        _redeliver(spark, paths, mb)
     return read_fact(spark, paths.fact)
 
 
