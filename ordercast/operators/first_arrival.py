@@ -17,15 +17,22 @@ from ..spec import FACT_COLUMNS
 ARRIVAL_ORDER = ("arrival_ts", "shard", "sequence")
 
 
-def first_per_key(decoded: DataFrame, key: str, order: tuple[str, ...], carry: list[str]) -> DataFrame:
+def first_per_key(decoded: DataFrame, key: str, order: tuple[str, ...], carry: list[str],
+                  drop_null_key: bool = False) -> DataFrame:
     """For each ``key`` keep the row that is smallest by ``order``; returns ``key`` + ``carry``.
 
     Implemented as a grouped ``min(struct(order..., carry...))``, which Spark aggregates partially
-    before the shuffle, so a hot key never gathers in one task.
+    before the shuffle, so a hot key never gathers in one task. With ``drop_null_key`` the group
+    of rows without a key is removed after the aggregation, through a copy of the key inside the
+    struct: a filter on the grouping key itself would be pushed below the aggregation and make
+    Spark evaluate the key's expression (a JSON parse) twice.
     """
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                      F.col(key).alias("_key"),
                       *[F.col(c).alias(c) for c in carry if c != key])
     best = decoded.groupBy(key).agg(F.min(packed).alias("_best"))
+    if drop_null_key:
+        best = best.where(F.col("_best._key").isNotNull())
     return best.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in carry])
 
 
@@ -35,5 +42,5 @@ def first_arrival_orders(records: DataFrame) -> DataFrame:
     Later copies of an order (exact repeats, changed status or tip) are ignored; nothing is
     dropped for lateness; off-list values, nulls and orphan ids are kept as decoded.
     """
-    decoded = decode_orders(records, keep=ARRIVAL_ORDER).where(F.col("OrderID").isNotNull())
-    return first_per_key(decoded, "OrderID", ARRIVAL_ORDER, FACT_COLUMNS)
+    decoded = decode_orders(records, keep=ARRIVAL_ORDER)
+    return first_per_key(decoded, "OrderID", ARRIVAL_ORDER, FACT_COLUMNS, drop_null_key=True)

@@ -42,7 +42,13 @@ def order_payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _keyed(records: DataFrame) -> DataFrame:
-    return decode_orders(records, keep=ARRIVAL_ORDER + ("data",)).where(F.col("OrderID").isNotNull())
+    """Decoded records with their payload bytes.
+
+    Callers group by OrderID and drop the keyless group with a filter on an aggregate
+    (``count(OrderID) > 0``); a filter on the key itself would be pushed below the aggregation
+    and parse every payload a second time.
+    """
+    return decode_orders(records, keep=ARRIVAL_ORDER + ("data",))
 
 
 def status_conflicts(records: DataFrame) -> DataFrame:
@@ -55,8 +61,9 @@ def status_conflicts(records: DataFrame) -> DataFrame:
         F.min(packed).alias("_first"),
         F.max(packed).alias("_last"),
         (F.count_distinct("OrderStatus") + F.max(F.col("OrderStatus").isNull().cast("int"))).alias("statuses"),
+        F.count("OrderID").alias("_keyed"),
     )
-    return per.where(F.col("statuses") >= 2).select(
+    return per.where((F.col("_keyed") > 0) & (F.col("statuses") >= 2)).select(
         "OrderID", "records",
         F.col("_first.s").alias("first_status"), F.col("_last.s").alias("last_status"),
         F.col("_first.t").alias("first_tip"), F.col("_last.t").alias("last_tip"),
@@ -73,8 +80,10 @@ def latest_state(records: DataFrame) -> DataFrame:
     """Per order the fields of its last record in arrival order, with the number of updates."""
     decoded = _keyed(records)
     packed = F.struct(*[F.col(c) for c in ARRIVAL_ORDER], *[F.col(c) for c in FACT_COLUMNS if c != "OrderID"])
-    per = decoded.groupBy("OrderID").agg(F.max(packed).alias("_last"), F.count(F.lit(1)).alias("_n"))
-    return per.select(
+    per = decoded.groupBy("OrderID").agg(
+        F.max(packed).alias("_last"), F.count(F.lit(1)).alias("_n"), F.count("OrderID").alias("_keyed")
+    )
+    return per.where(F.col("_keyed") > 0).select(
         "OrderID", *[F.col(f"_last.{c}").alias(c) for c in FACT_COLUMNS if c != "OrderID"],
         (F.col("_n") - 1).alias("updates"), F.col("_last.arrival_ts").alias("last_arrival"),
     )
@@ -89,9 +98,10 @@ def duplicates(records: DataFrame) -> DataFrame:
         F.count_distinct("OrderStatus").alias("statuses"),
         F.min("arrival_ts").alias("first_arrival"),
         F.max("arrival_ts").alias("last_arrival"),
+        F.count("OrderID").alias("_keyed"),
     )
     span = F.floor((F.unix_micros("last_arrival") - F.unix_micros("first_arrival")) / F.lit(_MICROS)).cast("bigint")
-    return per.where(F.col("records") > 1).withColumn("span_seconds", span)
+    return per.where((F.col("_keyed") > 0) & (F.col("records") > 1)).drop("_keyed").withColumn("span_seconds", span)
 
 
 def duplicate_record_report(spark: SparkSession, root: str) -> DataFrame:
@@ -200,9 +210,10 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 def lag_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per shard: dated records, approximate lag quantiles and the exact count beyond 10 minutes."""
-    lags = _lags(records).where(F.col("OrderDate").isNotNull())
+    lags = _lags(records)
+    # lag is null for undated records; the aggregates skip nulls, so no filter (and no second parse)
     return lags.groupBy("shard").agg(
-        F.count(F.lit(1)).alias("records"),
+        F.count("lag").alias("records"),
         F.percentile_approx("lag", 0.5, accuracy).alias("p50"),
         F.percentile_approx("lag", 0.9, accuracy).alias("p90"),
         F.percentile_approx("lag", 0.99, accuracy).alias("p99"),

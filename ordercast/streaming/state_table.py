@@ -22,14 +22,18 @@ _VALUES = [c for c in FACT_COLUMNS if c != "OrderID"]
 
 def _reduce(decoded: DataFrame) -> DataFrame:
     packed = F.struct(*[F.col(c) for c in ARRIVAL_ORDER], *[F.col(c) for c in _VALUES])
-    return decoded.groupBy("OrderID").agg(F.max(packed).alias("last"), F.count(F.lit(1)).alias("records"))
+    reduced = decoded.groupBy("OrderID").agg(
+        F.max(packed).alias("last"), F.count(F.lit(1)).alias("records"), F.count("OrderID").alias("_keyed")
+    )
+    # dropped through an aggregate so the filter is not pushed below the payload parse
+    return reduced.where(F.col("_keyed") > 0).drop("_keyed")
 
 
 def merge_writer(changelog: str):
     """foreachBatch body: reduce the micro-batch by OrderID and write it as partition ``mb``."""
 
     def write(batch: DataFrame, mb: int) -> None:
-        decoded = decode_orders(batch, keep=ARRIVAL_ORDER).where(F.col("OrderID").isNotNull())
+        decoded = decode_orders(batch, keep=ARRIVAL_ORDER)
         (
             _reduce(decoded).withColumn(_MB, F.lit(mb).cast("bigint"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_MB)
