@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions.payload import decoded_struct, payload_text, present_map, quarantine_reason
 from ..operators.first_arrival import first_per_key
+from ..tables import spread
 from ..spec import FACT_COLUMNS
 
 _MICROS = 1_000_000
@@ -102,7 +103,9 @@ def decode_stream_records(records: DataFrame) -> DataFrame:
         "shard", "sequence", "partition_key", "arrival_ts", text.alias("payload")
     ).select("*", decoded_struct(F.col("payload")).alias("_o"), present_map(F.col("payload")).alias("_m"))
     flat = staged.select("*", *[F.col(f"_o.{n}").alias(n) for n in FACT_COLUMNS]).drop("_o")
-    return flat.withColumn("reason", quarantine_reason()).drop("_m").withColumn(
+    flagged = flat.withColumn("reason", quarantine_reason()).drop("_m")
+    # the text is only needed for quarantined records; keeping it for all would bloat the cache
+    return flagged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))).withColumn(
         "_ev", F.unix_micros("OrderDate")
     ).withColumn("_arr", F.unix_micros("arrival_ts"))
 
@@ -260,9 +263,9 @@ class OrderIngest:
     def process(self, batch: DataFrame, mb: int) -> None:
         spark = self.spark
         carry = self._load_carry(mb)
-        decoded = decode_stream_records(batch)
         if carry is None:
-            first = decoded.agg(F.min("_arr")).collect()[0][0]
+            # the stream's first arrival fixes slice 0; only the envelope column is read for it
+            first = batch.agg(F.min(F.unix_micros("arrival_ts"))).collect()[0][0]
             if first is None:
                 return
             origin = int(first)
@@ -270,12 +273,9 @@ class OrderIngest:
             origin = carry.origin
         s_micros = self.options.slice_seconds * _MICROS
         last_slice = carry.last_slice if carry else -1
-        sliced = decoded.withColumn(
+        sliced = decode_stream_records(spread(batch)).withColumn(
             "_slice", F.greatest(F.floor((F.col("_arr") - F.lit(origin)) / F.lit(s_micros)), F.lit(last_slice))
         ).cache()
-        if sliced.limit(1).count() == 0:
-            sliced.unpersist()
-            return
         slices, nxt = self._slice_table(sliced, carry, origin)
         judged = sliced.join(slices, "_slice").withColumn(
             "_late", F.col("_ev").isNotNull() & F.col("_wm").isNotNull() & (F.col("_ev") <= F.col("_wm"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.payload import decode_orders
 from ..operators.first_arrival import ARRIVAL_ORDER
 from ..spec import FACT_COLUMNS
+from ..tables import spread
 
 _MB = "mb"
 _VALUES = [c for c in FACT_COLUMNS if c != "OrderID"]
@@ -33,7 +34,7 @@ def merge_writer(changelog: str):
     """foreachBatch body: reduce the micro-batch by OrderID and write it as partition ``mb``."""
 
     def write(batch: DataFrame, mb: int) -> None:
-        decoded = decode_orders(batch, keep=ARRIVAL_ORDER)
+        decoded = decode_orders(spread(batch), keep=ARRIVAL_ORDER)
         (
             _reduce(decoded).withColumn(_MB, F.lit(mb).cast("bigint"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_MB)
