@@ -258,3 +258,47 @@ def replay_shard_pages(spark: SparkSession, root: str, shards: list[int] | None
                        after: dict[int, int] | None = None, limit: int | None = None) -> DataFrame:
     """Debug reader: records of chosen shards in sequence order from a cursor, in pages of ten."""
     return replay(tables.order_records(spark, root), shards, after, limit)
+
+
+# DuckDB statement of hot_partition_keys over the order_records table, used to check the job.
+HOT_PARTITION_KEYS_SQL = """
+WITH per AS (
+    SELECT partition_key, min(shard) AS shard, count(*) AS records,
+           count(DISTINCT data) AS distinct_payloads,
+           min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
+    FROM order_records GROUP BY partition_key
+)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, partition_key) AS INTEGER) AS rank,
+       partition_key, shard, records,
+       records / (SELECT count(*) FROM order_records)::DOUBLE AS share,
+       distinct_payloads, first_arrival, last_arrival
+FROM per
+ORDER BY records DESC, partition_key
+LIMIT 20
+"""
+
+# DuckDB statement of shard_sequence_audit over the order_records table.
+SHARD_SEQUENCE_AUDIT_SQL = """
+WITH seqs AS (
+    SELECT shard, sequence, count(*) AS copies, min(arrival_ts) AS first_a, max(arrival_ts) AS last_a
+    FROM order_records GROUP BY shard, sequence
+), linked AS (
+    SELECT *, lag(last_a) OVER (PARTITION BY shard ORDER BY sequence) AS prev_last FROM seqs
+), seq_stats AS (
+    SELECT shard, sum(copies) AS records, min(sequence) AS min_sequence, max(sequence) AS max_sequence,
+           count(*) FILTER (WHERE copies > 1) AS repeated_sequences,
+           coalesce(sum(CASE WHEN first_a < prev_last THEN copies ELSE 0 END), 0) AS arrival_regressions
+    FROM linked GROUP BY shard
+), key_shards AS (
+    SELECT partition_key, shard, sum(octet_length(data)) AS bytes FROM order_records GROUP BY partition_key, shard
+), spread AS (
+    SELECT *, count(*) OVER (PARTITION BY partition_key) AS nshards FROM key_shards
+), key_stats AS (
+    SELECT shard, count(*) AS keys, count(*) FILTER (WHERE nshards > 1) AS foreign_keys, sum(bytes) AS bytes
+    FROM spread GROUP BY shard
+)
+SELECT s.shard, CAST(s.records AS BIGINT) AS records, s.min_sequence, s.max_sequence, s.repeated_sequences,
+       CAST(s.arrival_regressions AS BIGINT) AS arrival_regressions, k.keys, k.foreign_keys,
+       CAST(k.bytes AS BIGINT) AS bytes
+FROM seq_stats s LEFT JOIN key_stats k USING (shard)
+"""
