@@ -470,3 +470,32 @@ def value_histogram(facts: DataFrame) -> DataFrame:
 def order_value_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of order values in ten-unit bins, out-of-range values counted separately."""
     return value_histogram(inputs.facts(spark, root))
+
+
+def orphan_shares(facts: DataFrame, customers: DataFrame, restaurants: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Per UTC day: orders and the share whose customer, restaurant or driver id has no extract row."""
+    marked = facts.where(F.col("OrderDate").isNotNull()).withColumn("day", utc_day("OrderDate"))
+    for column, parent in (("CustomerID", customers), ("RestaurantID", restaurants), ("DriverID", drivers)):
+        keys = parent.select(F.col(column)).where(F.col(column).isNotNull()).distinct().withColumn(f"_has_{column}", F.lit(True))
+        marked = marked.join(keys, column, "left")
+    orders = F.count(F.lit(1))
+
+    def orphan(column):
+        return F.col(column).isNotNull() & F.col(f"_has_{column}").isNull()
+
+    return marked.groupBy("day").agg(
+        orders.alias("orders"),
+        (F.count_if(orphan("CustomerID")) / orders).alias("customer_orphan_share"),
+        (F.count_if(orphan("RestaurantID")) / orders).alias("restaurant_orphan_share"),
+        (F.count_if(orphan("DriverID")) / orders).alias("driver_orphan_share"),
+    )
+
+
+def orphan_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily share of orders whose customer, restaurant or driver id matches no extract row."""
+    from .. import tables
+
+    return orphan_shares(
+        inputs.facts(spark, root), tables.dim_customers(spark, root), tables.dim_restaurants(spark, root),
+        tables.dim_drivers(spark, root),
+    )

@@ -302,3 +302,22 @@ SELECT s.shard, CAST(s.records AS BIGINT) AS records, s.min_sequence, s.max_sequ
        CAST(k.bytes AS BIGINT) AS bytes
 FROM seq_stats s LEFT JOIN key_stats k USING (shard)
 """
+
+
+def shard_minute_load(records: DataFrame) -> DataFrame:
+    """Records and payload bytes per shard and UTC arrival minute, with the minute's hottest key share."""
+    minute = F.date_trunc("minute", "arrival_ts")
+    per_key = records.groupBy("shard", minute.alias("minute"), "partition_key").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.length("data")).alias("_bytes")
+    )
+    return per_key.groupBy("shard", "minute").agg(
+        F.sum("_n").cast("bigint").alias("records"),
+        F.sum("_bytes").cast("bigint").alias("bytes"),
+        F.count(F.lit(1)).alias("keys"),
+        (F.max("_n") / F.sum("_n")).alias("top_key_share"),
+    )
+
+
+def shard_minute_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Per shard and arrival minute: records, bytes, distinct keys and the hottest key's share."""
+    return shard_minute_load(tables.order_records(spark, root))

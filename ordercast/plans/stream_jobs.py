@@ -203,3 +203,22 @@ def enriched_batch(spark: SparkSession, root: str) -> DataFrame:
         _facts_of(spark, paths), inputs.loaded_customers(spark, root), inputs.loaded_restaurants(spark, root),
         inputs.loaded_drivers(spark, root),
     )
+
+
+def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ingest run reconciling the log with the fact table.
+
+    records = late + repeats + appended; quarantined counts the records among them whose payload
+    gave no usable order; facts is the fact table's row count, equal to appended.
+    """
+    paths = run_ingest(spark, root)
+    totals = batch_metrics(spark, paths.metrics).agg(
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum("late").cast("bigint").alias("late"),
+        F.sum("repeats").cast("bigint").alias("repeats"),
+        F.sum("appended").cast("bigint").alias("appended"),
+        F.count(F.lit(1)).alias("batches"),
+    )
+    quarantined = read_side(spark, paths.quarantine).select(F.count(F.lit(1))).scalar()
+    facts = read_fact(spark, paths.fact).select(F.count(F.lit(1))).scalar()
+    return totals.select("*", quarantined.alias("quarantined"), facts.alias("facts"))

@@ -185,3 +185,10 @@ def test_stream_aggregates_match_batch(spark, root):
             if f["CustomerID"] is not None:
                 want[start][1].add(f["CustomerID"])
     assert sliding == {k: (v[0], len(v[1])) for k, v in want.items()}
+
+
+def test_reconciliation_adds_up(spark, root):
+    row = stream_jobs.ingest_reconciliation(spark, root).first()
+    assert row.records == row.late + row.repeats + row.appended
+    assert row.facts == row.appended
+    assert row.records == tables.order_records(spark, root).count()
