@@ -150,3 +150,21 @@ def quality_profile(raw: DataFrame, spec: TableSpec, table_name: str) -> DataFra
         "table_name", "p.column_name", "rows", "p.nulls", "p.empties", "p.over_length", "p.invalid",
         "p.distinct_values",
     )
+
+
+def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows fitted to a table: spec column order and types, money and ratings at their scale.
+
+    Adds ``violations``: the names of text columns longer than their declared length (empty
+    when the row fits). Inserting a violating row into the catalog table would fail, so callers
+    route such rows elsewhere first.
+    """
+    cols = []
+    checks = []
+    for c in spec.columns:
+        value = F.col(c.name) if c.name in df.columns else F.lit(None)
+        cols.append(value.cast(c.spark_type).alias(c.name))
+        if c.kind == "text" and c.length:
+            checks.append(F.when(F.char_length(F.col(c.name)) > c.length, F.lit(c.name)))
+    fitted = df.select(*cols)
+    return fitted.withColumn("violations", F.filter(F.array(*checks), lambda x: x.isNotNull()) if checks else F.array())

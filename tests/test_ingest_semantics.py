@@ -97,3 +97,19 @@ def test_replayed_batch_is_not_doubled(spark, scratch):
     deliver(rows, paths.fact)
     assert read_fact(spark, paths.fact).count() == before
     assert ingest.paths.fact == paths.fact
+
+
+@pytest.mark.parametrize("bounded", [False, True])
+def test_spark_native_operators_agree_with_one_slice_per_batch(spark, scratch, bounded):
+    from ordercast.streaming.native import native_ingest_query
+
+    log = f"{scratch}/log"
+    _write_log(spark, log)
+    out = f"{scratch}/native"
+    query = native_ingest_query(read_record_stream(spark, log, max_files_per_trigger=1), out, f"{scratch}/cp",
+                                trigger={"availableNow": True}, bounded=bounded)
+    query.awaitTermination()
+    got = sorted(((r.mb, r.OrderID) for r in spark.read.parquet(out).collect()), key=_order)
+    paths = _run(spark, f"{scratch}/ours", per_file=True, bounded=bounded)
+    ours = sorted(((r.batch_id, r.OrderID) for r in read_fact(spark, paths.fact).collect()), key=_order)
+    assert got == ours
