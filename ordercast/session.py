@@ -30,6 +30,11 @@ def build_session(master: str = "local[*]", app: str = "ordercast", shuffle_part
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # streaming state (windows, seen keys of the native operators) off-heap, spilling to disk
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
