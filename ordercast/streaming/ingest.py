@@ -1,6 +1,6 @@
 """The streaming ingest: decode the record stream, drop late and repeated orders, append facts.
 
-Semantics (per arrival slice, the unit of the reference job's five-second trigger):
+Semantics (per arrival slice, the unit a five-second processing-time trigger would cut):
 
 * Records are cut into slices ``floor((arrival_ts - first arrival) / slice_seconds)``; non-empty
   slices are numbered 0, 1, 2, ... in arrival order. That number is the fact row's ``batch_id``.
