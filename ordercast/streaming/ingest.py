@@ -293,7 +293,7 @@ class OrderIngest:
             late = judged.where(F.col("_late")).select(
                 "shard", "sequence", "batch", "OrderID", "OrderDate",
                 F.timestamp_micros("_wm").alias("watermark"),
-                F.floor((F.col("_arr") - F.col("_ev")) / F.lit(_MICROS)).cast("bigint").alias("lag_seconds"),
+                ((F.col("_arr") - F.col("_ev")) / F.lit(float(_MICROS))).cast("bigint").alias("lag_seconds"),
             ).withColumn(_MB, F.lit(mb).cast("bigint"))
             _overwrite_partitions(late, self.paths.late, [_MB])
         if self.paths.quarantine:
