@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..spec import FACT_COLUMNS, FACT_ORDERS
+from ..tables import spread
 
 
 def payload_text(data: Column | str = "data") -> Column:
@@ -41,7 +42,7 @@ def decode_orders(records: DataFrame, keep: tuple[str, ...] = ("shard", "sequenc
     with a non-null value could not be converted to its declared type.
     """
     text = payload_text("data")
-    staged = records.select(
+    staged = spread(records).select(
         *keep,
         decoded_struct(text).alias("_o"),
         present_map(text).alias("_m"),
@@ -79,7 +80,7 @@ def quarantine_reason() -> Column:
 def decode_for_quarantine(records: DataFrame) -> DataFrame:
     """Records with the payload text, decoded fields and a quarantine reason (null if usable)."""
     text = payload_text("data")
-    staged = records.select(
+    staged = spread(records).select(
         "shard", "sequence", "partition_key", "arrival_ts",
         text.alias("payload"),
     ).select("*", decoded_struct(F.col("payload")).alias("_o"), present_map(F.col("payload")).alias("_m"))

@@ -99,7 +99,7 @@ def deliver(rows: DataFrame, fact_path: str) -> None:
 def decode_stream_records(records: DataFrame) -> DataFrame:
     """Envelopes with decoded fact fields, quarantine reason and event time in microseconds."""
     text = payload_text("data")
-    staged = records.select(
+    staged = spread(records).select(
         "shard", "sequence", "partition_key", "arrival_ts", text.alias("payload")
     ).select("*", decoded_struct(F.col("payload")).alias("_o"), present_map(F.col("payload")).alias("_m"))
     flat = staged.select("*", *[F.col(f"_o.{n}").alias(n) for n in FACT_COLUMNS]).drop("_o")
@@ -273,7 +273,7 @@ class OrderIngest:
             origin = carry.origin
         s_micros = self.options.slice_seconds * _MICROS
         last_slice = carry.last_slice if carry else -1
-        sliced = decode_stream_records(spread(batch)).withColumn(
+        sliced = decode_stream_records(batch).withColumn(
             "_slice", F.greatest(F.floor((F.col("_arr") - F.lit(origin)) / F.lit(s_micros)), F.lit(last_slice))
         ).cache()
         slices, nxt = self._slice_table(sliced, carry, origin)

@@ -18,6 +18,8 @@ def spread(df: DataFrame) -> DataFrame:
     expensive step that follows. Below the cluster's parallelism the rows are dealt round-robin
     to every slot; a large log already scans in many tasks and is left as it is.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
@@ -27,7 +29,7 @@ def spread(df: DataFrame) -> DataFrame:
 def order_records(spark: SparkSession, root: str) -> DataFrame:
     """The received stream records: sequence, shard, partition_key, data (bytes), arrival_ts."""
     df = table(spark, root, "order_records")
-    return spread(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in RECORD_SCHEMA.fields]))
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in RECORD_SCHEMA.fields])
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
