@@ -192,3 +192,43 @@ def test_reconciliation_adds_up(spark, root):
     assert row.records == row.late + row.repeats + row.appended
     assert row.facts == row.appended
     assert row.records == tables.order_records(spark, root).count()
+
+
+def test_ingest_from_latest_skips_backlog(spark, root):
+    start = dt.datetime(2026, 3, 16)
+    expected = brute_force.ingest([r for r in _records(root) if r["arrival_ts"] > start])
+    got = stream_jobs.ingest_from_latest(spark, root, start).collect()
+
+    def canon(d):
+        return tuple(str(d[f]) for f in FACT_COLUMNS)
+
+    assert sorted(canon(r.asDict()) for r in got) == sorted(canon(e) for e in expected)
+
+
+def test_backfill_completes_the_fact_table(spark, root):
+    inserted = stream_jobs.backfill_dropped_orders(spark, root).collect()
+    facts = {r.OrderID for r in stream_jobs.ingest_orders_stream(spark, root).collect() if r.OrderID is not None}
+    first = brute_force.first_arrival(_records(root))
+    assert {r.OrderID for r in inserted} == set(first) - facts
+    for r in inserted:
+        assert tuple(r[c] for c in FACT_COLUMNS) == tuple(first[r.OrderID][c] for c in FACT_COLUMNS)
+
+
+def test_idempotent_append_keeps_each_row_once(spark, root):
+    rows = stream_jobs.idempotent_batch_append(spark, root).collect()
+    plain = stream_jobs.ingest_orders_stream(spark, root).collect()
+    assert sorted(map(str, (r.OrderID for r in rows))) == sorted(map(str, (r.OrderID for r in plain)))
+
+
+def test_daily_restaurant_stream_matches_batch(spark, root):
+    facts = [r.asDict() for r in stream_jobs.ingest_orders_stream(spark, root).collect()]
+    want = collections.defaultdict(lambda: [0, None])
+    for f in facts:
+        if f["OrderDate"] is None or f["RestaurantID"] is None:
+            continue
+        cell = want[(f["OrderDate"].date(), f["RestaurantID"])]
+        cell[0] += 1
+        if f["OrderValue"] is not None:
+            cell[1] = (cell[1] or 0) + f["OrderValue"]
+    got = {(r.day, r.RestaurantID): [r.orders, r.order_value] for r in stream_jobs.daily_restaurant_value_stream(spark, root).collect()}
+    assert got == {k: v for k, v in want.items()}
