@@ -22,6 +22,7 @@ its rows instead of doubling them. Each fact row also records ``batch_id``, its
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -286,21 +287,22 @@ class OrderIngest:
         fact = emitted.select(F.col("batch").alias("batch_id"), *FACT_COLUMNS).withColumn(_MB, F.lit(mb).cast("bigint"))
         deliver(fact, self.paths.fact)
         written = spark.read.parquet(self.paths.fact).where(F.col(_MB) == mb)
-        seen_rows = written.select(F.col("OrderID").alias("k"), F.unix_micros("OrderDate").alias("d"))
-        _overwrite_partitions(seen_rows.withColumn(_MB, F.lit(mb).cast("bigint")), self._seen_path(), [_MB])
-
+        outputs = [(
+            written.select(F.col("OrderID").alias("k"), F.unix_micros("OrderDate").alias("d")),
+            self._seen_path(),
+        )]
         if self.paths.late:
             late = judged.where(F.col("_late")).select(
                 "shard", "sequence", "batch", "OrderID", "OrderDate",
                 F.timestamp_micros("_wm").alias("watermark"),
                 ((F.col("_arr") - F.col("_ev")) / F.lit(float(_MICROS))).cast("bigint").alias("lag_seconds"),
-            ).withColumn(_MB, F.lit(mb).cast("bigint"))
-            _overwrite_partitions(late, self.paths.late, [_MB])
+            )
+            outputs.append((late, self.paths.late))
         if self.paths.quarantine:
             bad = judged.where(F.col("reason").isNotNull()).select(
                 "shard", "sequence", "partition_key", "arrival_ts", "payload", "reason"
-            ).withColumn(_MB, F.lit(mb).cast("bigint"))
-            _overwrite_partitions(bad, self.paths.quarantine, [_MB])
+            )
+            outputs.append((bad, self.paths.quarantine))
         if self.paths.metrics:
             appended = written.groupBy(F.col("batch_id").alias("batch")).agg(F.count(F.lit(1)).alias("appended"))
             per = judged.groupBy("batch").agg(
@@ -313,8 +315,17 @@ class OrderIngest:
             metrics = per.join(appended, "batch", "left").select(
                 "batch", "records", "late", F.coalesce("appended", F.lit(0)).alias("appended"),
                 F.timestamp_micros("_wm").alias("watermark"), "first_arrival", "last_arrival",
-            ).withColumn(_MB, F.lit(mb).cast("bigint"))
-            _overwrite_partitions(metrics, self.paths.metrics, [_MB])
+            )
+            outputs.append((metrics, self.paths.metrics))
+        # the seen keys and side outputs are independent: submit their jobs together
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            done = [
+                pool.submit(_overwrite_partitions, df.withColumn(_MB, F.lit(mb).cast("bigint")), path, [_MB])
+                for df, path in outputs
+            ]
+            for job in done:
+                job.result()
+        # the carry is written last: a micro-batch without it is replayed from its start
         self._save_carry(nxt, mb)
         judged.unpersist()
         sliced.unpersist()
