@@ -227,13 +227,8 @@ def arrival_lag_quantiles_by_shard(spark: SparkSession, root: str) -> DataFrame:
     return lag_quantiles(tables.order_records(spark, root))
 
 
-def replay(records: DataFrame, shards: list[int] | None = None, after: dict[int, int] | None = None,
-           limit: int | None = None, page_size: int = 10) -> DataFrame:
-    """Retained records of the chosen shards in sequence order from a cursor, paged.
-
-    Shard and cursor filters are pushed to the scan; rank is the 0-based position within the
-    shard after the cursor, found by global positions so a hot shard is not one task.
-    """
+def pick_records(records: DataFrame, shards: list[int] | None = None, after: dict[int, int] | None = None) -> DataFrame:
+    """Records of the chosen shards beyond each shard's cursor; both filters reach the scan."""
     picked = records
     if shards is not None:
         picked = picked.where(F.col("shard").isin(list(shards)))
@@ -243,6 +238,17 @@ def replay(records: DataFrame, shards: list[int] | None = None, after: dict[int,
             c = (F.col("shard") == shard) & (F.col("sequence") <= seq)
             cond = c if cond is None else (cond | c)
         picked = picked.where(~cond)
+    return picked
+
+
+def replay(records: DataFrame, shards: list[int] | None = None, after: dict[int, int] | None = None,
+           limit: int | None = None, page_size: int = 10) -> DataFrame:
+    """Retained records of the chosen shards in sequence order from a cursor, paged.
+
+    Shard and cursor filters are pushed to the scan; rank is the 0-based position within the
+    shard after the cursor, found by global positions so a hot shard is not one task.
+    """
+    picked = pick_records(records, shards, after)
     positioned = global_row_number(picked, [F.col("shard").asc(), F.col("sequence").asc()], "_pos")
     starts = positioned.groupBy("shard").agg(F.min("_pos").alias("_start"))
     ranked = positioned.join(F.broadcast(starts), "shard").withColumn("rank", F.col("_pos") - F.col("_start"))
