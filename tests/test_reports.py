@@ -223,3 +223,80 @@ def test_histogram_bins(spark, root, facts):
     assert rows["[90,100]"].orders == sum(1 for v in values if 90 <= v <= 100)
     assert rows["[10,20)"].orders == sum(1 for v in values if 10 <= v < 20)
     assert ("above" in rows) == any(v > 100 for v in values)
+
+
+def _status(f):
+    return (f["OrderStatus"] or "").strip().lower()
+
+
+def test_daily_kpis(spark, root, facts):
+    days = collections.defaultdict(list)
+    for f in facts:
+        if f["OrderDate"] is not None:
+            days[f["OrderDate"].date()].append(f)
+    got = {r.day: r for r in order_reports.daily_order_kpis(spark, root).collect()}
+    assert set(got) == set(days)
+    for day, rows in days.items():
+        r = got[day]
+        values = [f["OrderValue"] for f in rows if f["OrderValue"] is not None]
+        assert r.orders == len(rows)
+        assert r.order_value == (sum(values) if values else None)
+        assert r.delivered == sum(_status(f) == "delivered" for f in rows)
+        assert r.cancelled == sum(_status(f) == "cancelled" for f in rows)
+        assert math.isclose(r.cancel_rate, r.cancelled / len(rows))
+        assert r.customers == len({f["CustomerID"] for f in rows if f["CustomerID"] is not None})
+        if values:
+            assert math.isclose(r.avg_order_value, float(sum(values)) / len(values))
+
+
+def test_hourly_volume(spark, root, facts):
+    cells = collections.defaultdict(lambda: [0, set()])
+    for f in facts:
+        if f["OrderDate"] is not None:
+            t = f["OrderDate"]
+            cell = cells[(t.isoweekday(), t.hour)]
+            cell[0] += 1
+            cell[1].add(t.date())
+    got = {(r.weekday, r.hour): (r.orders, r.days) for r in order_reports.hourly_order_volume(spark, root).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in cells.items()}
+
+
+def test_late_arrival_report(spark, root):
+    per = collections.defaultdict(lambda: [0, 0, 0, 0, 0, None])
+    for r in _records(root):
+        fields, _ = brute_force.decode(r["data"])
+        cell = per[r["arrival_ts"].date()]
+        cell[0] += 1
+        if fields["OrderDate"] is None:
+            cell[1] += 1
+            continue
+        lag = (r["arrival_ts"] - fields["OrderDate"]).total_seconds()
+        cell[2] += lag > 600
+        cell[3] += lag > 86400
+        cell[4] += lag < 0
+        whole = int(lag)
+        cell[5] = whole if cell[5] is None else max(cell[5], whole)
+    got = {r.day: [r.records, r.undated, r.late_10m, r.late_1d, r.ahead, r.max_lag_seconds]
+           for r in record_reports.late_arrival_report(spark, root).collect()}
+    assert got == {k: v for k, v in per.items()}
+
+
+def test_rollup_and_cube_levels(spark, root, facts):
+    loaded = order_reports.inputs.loaded_restaurants(spark, root).collect()
+    cuisine = {}
+    for r in loaded:
+        if r.CuisineType is not None:
+            c = r.CuisineType.strip().lower()
+            cuisine[r.RestaurantID] = min(c, cuisine.get(r.RestaurantID, c))
+    rows = order_reports.gmv_rollup_cuisine_restaurant(spark, root).collect()
+    total = [r for r in rows if r.level == 3]
+    assert len(total) == 1 and total[0].orders == len(facts)
+    per_cuisine = collections.Counter(cuisine.get(f["RestaurantID"], "unknown") for f in facts)
+    assert {r.cuisine: r.orders for r in rows if r.level == 1} == dict(per_cuisine)
+    per_pair = collections.Counter((cuisine.get(f["RestaurantID"], "unknown"), f["RestaurantID"]) for f in facts)
+    assert {(r.cuisine, r.RestaurantID): r.orders for r in rows if r.level == 0} == dict(per_pair)
+    cube = order_reports.status_vehicle_cube(spark, root).collect()
+    assert {r.level for r in cube} == {0, 1, 2, 3}
+    assert sum(r.orders for r in cube if r.level == 0) == len(facts)
+    statuses = collections.Counter((f["OrderStatus"].strip().lower() if f["OrderStatus"] is not None else "unknown") for f in facts)
+    assert {r.status: r.orders for r in cube if r.level == 1} == dict(statuses)
