@@ -42,6 +42,7 @@ class IngestOptions:
     slice_seconds: int = 5
     lateness_seconds: int = 600
     bounded: bool = False
+    compact_every: int = 20  # micro-batches between compactions of the seen-key state
 
 
 @dataclass(frozen=True)
@@ -75,6 +76,20 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def _partition_ids(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Integer values of the ``name=<int>`` sub-folders of ``path`` (a folder listing, no data read)."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    ids = []
+    for status in fs.listStatus(p):
+        child = status.getPath().getName()
+        if status.isDirectory() and child.startswith(f"{name}="):
+            ids.append(int(child.split("=", 1)[1]))
+    return ids
+
+
 def _read_before(spark: SparkSession, path: str, mb: int) -> DataFrame | None:
     """Rows of the micro-batch-partitioned table at ``path`` written by micro-batches before ``mb``."""
     if not _path_exists(spark, path):
@@ -147,14 +162,14 @@ class OrderIngest:
     def _seen_path(self) -> str:
         return f"{self.paths.state}/seen"
 
+    def _seen_base_path(self) -> str:
+        return f"{self.paths.state}/seen-base"
+
     def _load_carry(self, mb: int) -> _Carry | None:
-        prior = _read_before(self.spark, self._carry_path(), mb)
-        if prior is None:
-            return None
-        rows = prior.orderBy(F.col(_MB).desc()).limit(1).collect()
-        if not rows:
+        earlier = [i for i in _partition_ids(self.spark, self._carry_path(), _MB) if i < mb]
+        if not earlier:
             return None
-        r = rows[0]
+        r = self.spark.read.parquet(f"{self._carry_path()}/{_MB}={max(earlier)}").first()
         return _Carry(r.origin, r.last_slice, r.last_ordinal, [tuple(t) for t in r.tail], r.prefix_max)
 
     def _save_carry(self, carry: _Carry, mb: int) -> None:
@@ -208,12 +223,46 @@ class OrderIngest:
         nxt = _Carry(origin, new_last["_slice"], new_last["ordinal"], tail, prefix)
         return this, nxt
 
+    def _seen_before(self, mb: int) -> DataFrame | None:
+        """Seen keys (k, d) written before micro-batch ``mb``: the latest compacted base plus the
+        per-micro-batch partitions written after it (pruned by folder, so older ones are not read)."""
+        bases = [i for i in _partition_ids(self.spark, self._seen_base_path(), "upto") if i < mb]
+        base_upto = max(bases) if bases else -1
+        parts = []
+        if bases:
+            parts.append(self.spark.read.parquet(f"{self._seen_base_path()}/upto={base_upto}").select("k", "d"))
+        recent = _read_before(self.spark, self._seen_path(), mb)
+        if recent is not None:
+            parts.append(recent.where(F.col(_MB) > base_upto).select("k", "d"))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _compact_seen(self, mb: int, nxt: "_Carry") -> None:
+        """Fold the seen keys up to ``mb`` into one base folder: one row per key with its latest
+        emitted event time; with bounded state, keys already expired for every later slice are dropped."""
+        seen = self._seen_before(mb + 1)
+        if seen is None:
+            return
+        folded = seen.groupBy("k").agg(F.max("d").alias("d"))
+        if self.options.bounded:
+            known = [m for _, o, m in nxt.tail if o <= nxt.last_ordinal - 1 and m is not None]
+            if nxt.prefix_max is not None:
+                known.append(nxt.prefix_max)
+            if known:
+                w_next = max(known) // 1000 * 1000 - self.options.lateness_seconds * _MICROS
+                folded = folded.where(F.col("d") + F.lit(self.options.lateness_seconds * _MICROS) > F.lit(w_next))
+        folded.write.mode("overwrite").parquet(f"{self._seen_base_path()}/upto={mb}")
+
     # ------------------------------------------------------------------ dedup policies
 
     def _emit_first(self, candidates: DataFrame, mb: int) -> DataFrame:
         order = ("batch", "arrival_ts", "shard", "sequence")
         first = first_per_key(candidates, "OrderID", order, FACT_COLUMNS + ["batch"])
-        seen = _read_before(self.spark, self._seen_path(), mb)
+        seen = self._seen_before(mb)
         if seen is None:
             return first
         keys = seen.select(F.col("k"))
@@ -229,7 +278,7 @@ class OrderIngest:
             F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in FACT_COLUMNS if c != "OrderID"],
                            F.col("_ev"), F.col("_wm"))).alias("_r")
         ).select("OrderID", "batch", "_r.*").drop(*order).cache()
-        seen = _read_before(self.spark, self._seen_path(), mb)
+        seen = self._seen_before(mb)
         if seen is not None:
             state = seen.groupBy(F.col("k").alias("OrderID")).agg(F.max("d").alias("_state"))
             pending = per_slice.join(state, "OrderID", "left")
@@ -325,6 +374,8 @@ class OrderIngest:
             ]
             for job in done:
                 job.result()
+        if self.options.compact_every and (mb + 1) % self.options.compact_every == 0:
+            self._compact_seen(mb, nxt)
         # the carry is written last: a micro-batch without it is replayed from its start
         self._save_carry(nxt, mb)
         judged.unpersist()

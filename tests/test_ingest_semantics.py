@@ -56,11 +56,11 @@ def _order(pair):
     return (pair[0], pair[1] is not None, pair[1] or 0)
 
 
-def _run(spark, scratch, per_file, bounded=False):
+def _run(spark, scratch, per_file, bounded=False, compact_every=20):
     log = f"{scratch}/log"
     _write_log(spark, log)
     paths = IngestPaths.under(f"{scratch}/out")
-    ingest = OrderIngest(spark, paths, IngestOptions(bounded=bounded))
+    ingest = OrderIngest(spark, paths, IngestOptions(bounded=bounded, compact_every=compact_every))
     ingest.run_available(read_record_stream(spark, log, max_files_per_trigger=1 if per_file else None))
     return paths
 
@@ -113,3 +113,13 @@ def test_spark_native_operators_agree_with_one_slice_per_batch(spark, scratch, b
     paths = _run(spark, f"{scratch}/ours", per_file=True, bounded=bounded)
     ours = sorted(((r.batch_id, r.OrderID) for r in read_fact(spark, paths.fact).collect()), key=_order)
     assert got == ours
+
+
+@pytest.mark.parametrize("bounded", [False, True])
+def test_compacted_state_gives_the_same_facts(spark, scratch, bounded):
+    paths = _run(spark, scratch, per_file=True, bounded=bounded, compact_every=2)
+    got = sorted(((r.batch_id, r.OrderID) for r in read_fact(spark, paths.fact).collect()), key=_order)
+    if bounded:
+        assert got == [(0, 1), (0, 2), (1, 3), (2, 6), (2, 7), (3, 8), (4, 9), (5, 1)]
+    else:
+        assert got == [(0, 1), (0, 2), (1, 3), (2, 6), (2, 7), (3, None), (3, 8), (4, 9)]
