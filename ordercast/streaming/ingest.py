@@ -43,6 +43,7 @@ class IngestOptions:
     lateness_seconds: int = 600
     bounded: bool = False
     compact_every: int = 20  # micro-batches between compactions of the seen-key state
+    broadcast_keys: int = 2_000_000  # most candidate keys of one micro-batch sent to every task
 
 
 @dataclass(frozen=True)
@@ -265,7 +266,14 @@ class OrderIngest:
         seen = self._seen_before(mb)
         if seen is None:
             return first
+        first = first.cache()
         keys = seen.select(F.col("k"))
+        if first.count() <= self.options.broadcast_keys:
+            # the micro-batch's keys are few: broadcast them into the scan of the seen keys, so the
+            # (large) state is filtered where it lies instead of being shuffled
+            fresh = F.broadcast(first.select(F.col("OrderID").alias("_key")))
+            hits = keys.join(fresh, keys["k"].eqNullSafe(fresh["_key"]), "left_semi")
+            return first.join(hits, first["OrderID"].eqNullSafe(hits["k"]), "left_anti")
         return first.join(keys, first["OrderID"].eqNullSafe(keys["k"]), "left_anti")
 
     def _emit_bounded(self, candidates: DataFrame, mb: int) -> DataFrame:
