@@ -50,17 +50,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     local-mode session without one gets a fresh private folder; a cluster session without one is
     an error, because a machine-local folder would not be visible to other executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         configured = tempfile.mkdtemp(prefix=_SCRATCH_PREFIX)
     sc.setCheckpointDir(configured)
-    return sc._jsc.sc().getCheckpointDir().get()
+    return sc.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, name: str) -> str:

@@ -120,3 +120,14 @@ def test_quality_report_counts(spark, data_dir):
     assert row.nulls == raw.where(F.col("CustomerEmail").isNull()).count()
     assert row.distinct_values == raw.select("CustomerEmail").where(F.col("CustomerEmail").isNotNull()).distinct().count()
     assert report[("dim_customers", "RegistrationDate")].invalid > 0
+
+
+def test_conform_orders_columns_and_flags_lengths(spark):
+    from ordercast.operators.dimensions import conform
+    from ordercast.spec import FACT_ORDERS
+
+    df = spark.createDataFrame([(7, "x" * 51, 12.345), (8, "ok", None)], "OrderID int, OrderStatus string, OrderValue double")
+    rows = {r.OrderID: r for r in conform(df, FACT_ORDERS).collect()}
+    assert list(conform(df, FACT_ORDERS).columns) == FACT_ORDERS.names + ["violations"]
+    assert rows[7].violations == ["OrderStatus"] and rows[8].violations == []
+    assert rows[7].OrderValue == Decimal("12.35")
