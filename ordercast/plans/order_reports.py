@@ -499,3 +499,29 @@ def orphan_share_daily(spark: SparkSession, root: str) -> DataFrame:
         inputs.facts(spark, root), tables.dim_customers(spark, root), tables.dim_restaurants(spark, root),
         tables.dim_drivers(spark, root),
     )
+
+
+def delivery_time_drift(facts: DataFrame, trailing_weeks: int = 4) -> DataFrame:
+    """Per restaurant and ISO week: mean delivery time against its own trailing weeks.
+
+    The per-week rows of one restaurant are bounded by the fixed time span, so the trailing window
+    over them stays small however many orders a restaurant has.
+    """
+    timed = facts.where(F.col("RestaurantID").isNotNull() & F.col("OrderDate").isNotNull() & F.col("DeliveryTime").isNotNull())
+    weekly = timed.groupBy("RestaurantID", F.date_trunc("week", utc_day("OrderDate")).cast("date").alias("week")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("DeliveryTime").alias("_total")
+    )
+    w = Window.partitionBy("RestaurantID").orderBy(F.unix_date("week")).rangeBetween(-7 * trailing_weeks, -1)
+    out = weekly.withColumn("_tn", F.sum("orders").over(w)).withColumn("_tt", F.sum("_total").over(w))
+    out = out.withColumn("avg_delivery_time", F.col("_total") / F.col("orders")).withColumn(
+        "trailing_avg_delivery_time", F.col("_tt") / F.col("_tn")
+    )
+    return out.select(
+        "RestaurantID", "week", "orders", "avg_delivery_time", "trailing_avg_delivery_time",
+        (F.col("avg_delivery_time") - F.col("trailing_avg_delivery_time")).alias("drift"),
+    )
+
+
+def restaurant_prep_time_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly change of each restaurant's mean delivery time against its trailing four weeks."""
+    return delivery_time_drift(inputs.facts(spark, root))

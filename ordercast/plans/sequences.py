@@ -115,3 +115,28 @@ def rfm(facts: DataFrame, buckets: int = 5) -> DataFrame:
 def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores per customer."""
     return rfm(inputs.facts(spark, root))
+
+
+def driver_utilisation(facts: DataFrame, gap_minutes: int = 45) -> DataFrame:
+    """Per driver and UTC hour: minutes inside work sessions and that share of the hour.
+
+    Each session [start, end) is cut at hour boundaries; a session spans at most the fixed
+    time span of the data, so the number of hour pieces per session is bounded.
+    """
+    s = driver_sessions(facts, gap_minutes)
+    hour_us = 3600 * _MICROS
+    start = F.unix_micros("session_start")
+    end = F.unix_micros("session_end")
+    hours = F.sequence(F.floor(start / hour_us), F.floor((end - 1) / hour_us))
+    pieces = s.select("DriverID", start.alias("_s"), end.alias("_e"), F.explode(hours).alias("_h"))
+    lo = F.greatest(F.col("_s"), F.col("_h") * hour_us)
+    hi = F.least(F.col("_e"), (F.col("_h") + 1) * hour_us)
+    per = pieces.groupBy("DriverID", F.timestamp_micros(F.col("_h") * hour_us).alias("hour")).agg(
+        F.sum((hi - lo) / F.lit(60.0 * _MICROS)).alias("busy_minutes")
+    )
+    return per.withColumn("utilisation", F.col("busy_minutes") / 60.0)
+
+
+def driver_utilisation_hourly(spark: SparkSession, root: str, gap_minutes: int = 45) -> DataFrame:
+    """Minutes per hour each driver spends inside work sessions, to plan shift sizes."""
+    return driver_utilisation(inputs.facts(spark, root), gap_minutes)

@@ -300,3 +300,38 @@ def test_rollup_and_cube_levels(spark, root, facts):
     assert sum(r.orders for r in cube if r.level == 0) == len(facts)
     statuses = collections.Counter((f["OrderStatus"].strip().lower() if f["OrderStatus"] is not None else "unknown") for f in facts)
     assert {r.status: r.orders for r in cube if r.level == 1} == dict(statuses)
+
+
+def test_driver_utilisation_adds_up(spark, root, facts):
+    rows = sequences.driver_utilisation_hourly(spark, root).collect()
+    assert all(0 < r.utilisation <= 1 + 1e-9 for r in rows)
+    sessions = sequences.driver_activity_sessions(spark, root).collect()
+    per_driver = collections.defaultdict(float)
+    for s in sessions:
+        per_driver[s.DriverID] += (s.session_end - s.session_start).total_seconds() / 60
+    busy = collections.defaultdict(float)
+    for r in rows:
+        busy[r.DriverID] += r.busy_minutes
+    assert set(busy) == set(per_driver)
+    assert all(math.isclose(busy[d], per_driver[d], rel_tol=1e-9) for d in busy)
+
+
+def test_delivery_time_drift(spark, root, facts):
+    weeks = collections.defaultdict(lambda: [0, 0])
+    for f in facts:
+        if f["RestaurantID"] is None or f["OrderDate"] is None or f["DeliveryTime"] is None:
+            continue
+        d = f["OrderDate"].date()
+        week = d - dt.timedelta(days=d.weekday())
+        cell = weeks[(f["RestaurantID"], week)]
+        cell[0] += 1
+        cell[1] += f["DeliveryTime"]
+    for r in order_reports.restaurant_prep_time_drift(spark, root).collect():
+        n, total = weeks[(r.RestaurantID, r.week)]
+        assert r.orders == n and math.isclose(r.avg_delivery_time, total / n)
+        prior = [weeks[(r.RestaurantID, r.week - dt.timedelta(weeks=k))] for k in range(1, 5)]
+        pn = sum(p[0] for p in prior)
+        if pn:
+            assert math.isclose(r.trailing_avg_delivery_time, sum(p[1] for p in prior) / pn)
+        else:
+            assert r.trailing_avg_delivery_time is None
