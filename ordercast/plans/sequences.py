@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.normalize import money_sum, utc_day
 from ..operators.ordered import equal_buckets, global_row_number, running_per_key, sessionize
+from ..session import cut_lineage
 from . import inputs
 
 _MICROS = 1_000_000
@@ -101,8 +102,9 @@ def rfm(facts: DataFrame, buckets: int = 5) -> DataFrame:
         F.coalesce(money_sum("OrderValue"), F.lit(0).cast("decimal(18,2)")).alias("monetary"),
     )
     as_of = dated.select(F.date_add(F.max(utc_day("OrderDate")), 1)).scalar()
-    per = per.withColumn("recency_days", F.datediff(as_of, F.col("_last_day")).cast("int")).drop("_last_day")
-    total = per.select(F.count(F.lit(1))).scalar()
+    # one row per customer, materialised once: the three rankings below all read it
+    per = cut_lineage(per.withColumn("recency_days", F.datediff(as_of, F.col("_last_day")).cast("int")).drop("_last_day"))
+    total = F.lit(per.count())
     r = global_row_number(per, [F.col("recency_days").desc(), F.col("CustomerID").asc()], "_pr")
     r = r.withColumn("r_score", equal_buckets(F.col("_pr"), total, buckets))
     f = global_row_number(r, [F.col("frequency").asc(), F.col("CustomerID").asc()], "_pf")
