@@ -13,7 +13,10 @@ def spark():
         "local[4]",
         app="ordercast-tests",
         shuffle_partitions=4,
-        extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints")},
+        extra={
+            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+            "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+        },
     )
     yield session
     session.stop()
