@@ -41,3 +41,29 @@ def latest_order_state(spark: SparkSession, root: str) -> DataFrame:
     stream = read_record_stream(spark, f"{root.rstrip('/')}/order_records.parquet")
     state_table.run_state_query(stream, changelog, f"{folder}/checkpoint")
     return state_table.current_state(spark, changelog)
+
+
+# DuckDB statement of customer_duplicate_candidates over the dim_customers table.
+DUPLICATE_CANDIDATES_SQL = """
+WITH keys AS (
+    SELECT 'email' AS kind, CASE WHEN length(lower(trim(CustomerEmail))) > 0 THEN lower(trim(CustomerEmail)) END AS key,
+           CustomerID
+    FROM dim_customers
+    UNION
+    SELECT 'phone', CASE WHEN length(p) >= 10 THEN p END, CustomerID FROM (
+        SELECT CustomerID,
+               CASE WHEN length(d) = 11 AND d LIKE '1%' THEN substr(d, 2) ELSE d END AS p
+        FROM (SELECT CustomerID,
+                     regexp_replace(regexp_extract(CustomerPhone, '^([^xX]*)', 1), '[^0-9]', '', 'g') AS d
+              FROM dim_customers)
+    )
+), linked AS (
+    SELECT a.CustomerID AS id_a, b.CustomerID AS id_b, a.kind
+    FROM keys a JOIN keys b ON a.kind = b.kind AND a.key = b.key
+    WHERE a.key IS NOT NULL AND a.CustomerID < b.CustomerID
+)
+SELECT id_a, id_b,
+       CASE WHEN bool_or(kind = 'email') AND bool_or(kind = 'phone') THEN 'both'
+            WHEN bool_or(kind = 'email') THEN 'email' ELSE 'phone' END AS match_on
+FROM linked GROUP BY id_a, id_b
+"""
