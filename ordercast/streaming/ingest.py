@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 
 from ..functions.payload import decoded_struct, payload_text, present_map, quarantine_reason
 from ..operators.first_arrival import first_per_key
+from ..operators.ordered import global_row_number
 from ..tables import spread
 from ..spec import FACT_COLUMNS
 
 _MICROS = 1_000_000
 _MB = "mb"  # micro-batch id partition column
+_ORDINAL_BLOCK = 4096  # slices per block of the running watermark maximum
 
 
 @dataclass(frozen=True)
@@ -182,17 +184,16 @@ class OrderIngest:
     def _slice_table(self, decoded: DataFrame, carry: _Carry | None, origin: int) -> tuple[DataFrame, _Carry]:
         """Per slice of this micro-batch: ordinal and watermark; plus the carry for the next one.
 
-        The table has one row per non-empty slice of the micro-batch, so its size is bounded by the
-        micro-batch's arrival span divided by the slice length, not by the number of records.
+        The table has one row per non-empty slice of the micro-batch (its size is bounded by the
+        micro-batch's arrival span divided by the slice length, not by the number of records) and
+        every step over it is distributed: no window runs over all slices in one task.
         """
-        s_micros = self.options.slice_seconds * _MICROS
         last_slice = carry.last_slice if carry else -1
         last_ordinal = carry.last_ordinal if carry else -1
         stats = decoded.groupBy("_slice").agg(F.max("_ev").alias("mx"))
-        fresh = stats.where(F.col("_slice") > last_slice).withColumn(
-            "ordinal", (F.lit(last_ordinal) + F.row_number().over(Window.orderBy("_slice"))).cast("bigint")
-        )
-        rows = fresh.select("_slice", "ordinal", "mx")
+        # new slices are numbered after the carried ones by a distributed sort, not a global window
+        fresh = global_row_number(stats.where(F.col("_slice") > last_slice), [F.col("_slice").asc()], "_rn")
+        rows = fresh.select("_slice", (F.lit(last_ordinal) + F.col("_rn")).cast("bigint").alias("ordinal"), "mx")
         history = []
         if carry:
             for s, o, mx in carry.tail:
@@ -207,12 +208,22 @@ class OrderIngest:
             )
             rows = rows.unionByName(hist).unionByName(cont)
         merged = rows.groupBy("ordinal").agg(F.max("_slice").alias("_slice"), F.max("mx").alias("mx"))
-        upto = Window.orderBy("ordinal").rangeBetween(Window.unboundedPreceding, -2)
+        # inclusive running maximum P(o) in blocks of ordinals: within each block by a window, across
+        # blocks by one row per block; W(b) then comes from P(b - 2) through an equi-join
+        blk = F.floor(F.col("ordinal") / F.lit(_ORDINAL_BLOCK))
+        within = merged.withColumn("_blk", blk).withColumn(
+            "_pin", F.max("mx").over(Window.partitionBy("_blk").orderBy("ordinal").rowsBetween(Window.unboundedPreceding, 0))
+        )
+        blocks = merged.groupBy(blk.alias("_blk")).agg(F.max("mx").alias("_bmx")).withColumn(
+            "_before", F.max("_bmx").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
+        )
+        running = within.join(blocks.select("_blk", "_before"), "_blk").select(
+            (F.col("ordinal") + 2).alias("ordinal"), F.greatest(F.col("_pin"), F.col("_before")).alias("_src")
+        )
         lateness = self.options.lateness_seconds * _MICROS
-        wm = F.max("mx").over(upto)
-        table = merged.withColumn(
-            "_wm", F.when(wm.isNotNull(), F.floor(wm / 1000) * 1000 - F.lit(lateness))
-        ).cache()
+        table = merged.join(running, "ordinal", "left").withColumn(
+            "_wm", F.when(F.col("_src").isNotNull(), F.floor(F.col("_src") / 1000) * 1000 - F.lit(lateness))
+        ).drop("_src").cache()
         this = table.where(F.col("_slice") >= F.lit(last_slice)).where(F.col("_slice").isNotNull()).select(
             "_slice", F.col("ordinal").alias("batch"), "_wm"
         )
