@@ -46,6 +46,7 @@ class IngestOptions:
     bounded: bool = False
     compact_every: int = 20  # micro-batches between compactions of the seen-key state
     broadcast_keys: int = 2_000_000  # most candidate keys of one micro-batch sent to every task
+    single_task_slices: int = 1_000_000  # up to this many slices per micro-batch, number them in one task
 
 
 @dataclass(frozen=True)
@@ -181,7 +182,8 @@ class OrderIngest:
 
     # ------------------------------------------------------------------ slices and watermark
 
-    def _slice_table(self, decoded: DataFrame, carry: _Carry | None, origin: int) -> tuple[DataFrame, _Carry]:
+    def _slice_table(self, decoded: DataFrame, carry: _Carry | None, origin: int,
+                     slice_bound: int) -> tuple[DataFrame, _Carry]:
         """Per slice of this micro-batch: ordinal and watermark; plus the carry for the next one.
 
         The table has one row per non-empty slice of the micro-batch (its size is bounded by the
@@ -191,8 +193,14 @@ class OrderIngest:
         last_slice = carry.last_slice if carry else -1
         last_ordinal = carry.last_ordinal if carry else -1
         stats = decoded.groupBy("_slice").agg(F.max("_ev").alias("mx"))
-        # new slices are numbered after the carried ones by a distributed sort, not a global window
-        fresh = global_row_number(stats.where(F.col("_slice") > last_slice), [F.col("_slice").asc()], "_rn")
+        small = slice_bound <= self.options.single_task_slices
+        new_slices = stats.where(F.col("_slice") > last_slice)
+        if small:
+            # at most ``single_task_slices`` rows (checked from the arrival span): one window suffices
+            fresh = new_slices.withColumn("_rn", F.row_number().over(Window.orderBy("_slice")))
+        else:
+            # longer backlogs are numbered by a distributed sort instead of a global window
+            fresh = global_row_number(new_slices, [F.col("_slice").asc()], "_rn")
         rows = fresh.select("_slice", (F.lit(last_ordinal) + F.col("_rn")).cast("bigint").alias("ordinal"), "mx")
         history = []
         if carry:
@@ -210,7 +218,7 @@ class OrderIngest:
         merged = rows.groupBy("ordinal").agg(F.max("_slice").alias("_slice"), F.max("mx").alias("mx"))
         # inclusive running maximum P(o) in blocks of ordinals: within each block by a window, across
         # blocks by one row per block; W(b) then comes from P(b - 2) through an equi-join
-        blk = F.floor(F.col("ordinal") / F.lit(_ORDINAL_BLOCK))
+        blk = F.floor(F.col("ordinal") / F.lit(_ORDINAL_BLOCK if not small else 1 << 40))
         within = merged.withColumn("_blk", blk).withColumn(
             "_pin", F.max("mx").over(Window.partitionBy("_blk").orderBy("ordinal").rowsBetween(Window.unboundedPreceding, 0))
         )
@@ -332,20 +340,19 @@ class OrderIngest:
     def process(self, batch: DataFrame, mb: int) -> None:
         spark = self.spark
         carry = self._load_carry(mb)
-        if carry is None:
-            # the stream's first arrival fixes slice 0; only the envelope column is read for it
-            first = batch.agg(F.min(F.unix_micros("arrival_ts"))).collect()[0][0]
-            if first is None:
-                return
-            origin = int(first)
-        else:
-            origin = carry.origin
+        # the batch's arrival span (one envelope column) fixes slice 0 on the first batch and bounds
+        # the number of slices this batch can hold
+        first, last = batch.agg(F.min(F.unix_micros("arrival_ts")), F.max(F.unix_micros("arrival_ts"))).first()
+        if first is None:
+            return
+        origin = int(first) if carry is None else carry.origin
         s_micros = self.options.slice_seconds * _MICROS
         last_slice = carry.last_slice if carry else -1
         sliced = decode_stream_records(batch).withColumn(
             "_slice", F.greatest(F.floor((F.col("_arr") - F.lit(origin)) / F.lit(s_micros)), F.lit(last_slice))
         ).cache()
-        slices, nxt = self._slice_table(sliced, carry, origin)
+        slice_bound = (int(last) - origin) // s_micros - last_slice + 1
+        slices, nxt = self._slice_table(sliced, carry, origin, slice_bound)
         judged = sliced.join(slices, "_slice").withColumn(
             "_late", F.col("_ev").isNotNull() & F.col("_wm").isNotNull() & (F.col("_ev") <= F.col("_wm"))
         ).cache()

@@ -56,11 +56,12 @@ def _order(pair):
     return (pair[0], pair[1] is not None, pair[1] or 0)
 
 
-def _run(spark, scratch, per_file, bounded=False, compact_every=20):
+def _run(spark, scratch, per_file, bounded=False, compact_every=20, single_task_slices=1_000_000):
     log = f"{scratch}/log"
     _write_log(spark, log)
     paths = IngestPaths.under(f"{scratch}/out")
-    ingest = OrderIngest(spark, paths, IngestOptions(bounded=bounded, compact_every=compact_every))
+    options = IngestOptions(bounded=bounded, compact_every=compact_every, single_task_slices=single_task_slices)
+    ingest = OrderIngest(spark, paths, options)
     ingest.run_available(read_record_stream(spark, log, max_files_per_trigger=1 if per_file else None))
     return paths
 
@@ -123,3 +124,12 @@ def test_compacted_state_gives_the_same_facts(spark, scratch, bounded):
         assert got == [(0, 1), (0, 2), (1, 3), (2, 6), (2, 7), (3, 8), (4, 9), (5, 1)]
     else:
         assert got == [(0, 1), (0, 2), (1, 3), (2, 6), (2, 7), (3, None), (3, 8), (4, 9)]
+
+
+@pytest.mark.parametrize("per_file", [False, True])
+def test_distributed_slice_numbering_gives_the_same_facts(spark, scratch, per_file):
+    paths = _run(spark, scratch, per_file=per_file, single_task_slices=0)
+    got = sorted(((r.batch_id, r.OrderID) for r in read_fact(spark, paths.fact).collect()), key=_order)
+    assert got == [(0, 1), (0, 2), (1, 3), (2, 6), (2, 7), (3, None), (3, 8), (4, 9)]
+    late = read_side(spark, paths.late).collect()
+    assert sorted(r.OrderID for r in late) == [4, 5]
