@@ -157,6 +157,20 @@ class OrderIngest:
         self.spark = spark
         self.paths = paths
         self.options = options
+        self._cached: list[DataFrame] = []
+
+    # ------------------------------------------------------------------ cached intermediates
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Cache ``df`` for the rest of this micro-batch (released when the batch ends)."""
+        cached = df.cache()
+        self._cached.append(cached)
+        return cached
+
+    def _release(self) -> None:
+        for df in self._cached:
+            df.unpersist()
+        self._cached = []
 
     # ------------------------------------------------------------------ state
 
@@ -231,7 +245,8 @@ class OrderIngest:
         lateness = self.options.lateness_seconds * _MICROS
         table = merged.join(running, "ordinal", "left").withColumn(
             "_wm", F.when(F.col("_src").isNotNull(), F.floor(F.col("_src") / 1000) * 1000 - F.lit(lateness))
-        ).drop("_src").cache()
+        ).drop("_src")
+        table = self._keep(table)
         this = table.where(F.col("_slice") >= F.lit(last_slice)).where(F.col("_slice").isNotNull()).select(
             "_slice", F.col("ordinal").alias("batch"), "_wm"
         )
@@ -285,7 +300,7 @@ class OrderIngest:
         seen = self._seen_before(mb)
         if seen is None:
             return first
-        first = first.cache()
+        first = self._keep(first)
         keys = seen.select(F.col("k"))
         if first.count() <= self.options.broadcast_keys:
             # the micro-batch's keys are few: broadcast them into the scan of the seen keys, so the
@@ -304,7 +319,8 @@ class OrderIngest:
         per_slice = rows.groupBy("OrderID", "batch").agg(
             F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in FACT_COLUMNS if c != "OrderID"],
                            F.col("_ev"), F.col("_wm"))).alias("_r")
-        ).select("OrderID", "batch", "_r.*").drop(*order).cache()
+        ).select("OrderID", "batch", "_r.*").drop(*order)
+        per_slice = self._keep(per_slice)
         seen = self._seen_before(mb)
         if seen is not None:
             state = seen.groupBy(F.col("k").alias("OrderID")).agg(F.max("d").alias("_state"))
@@ -317,7 +333,7 @@ class OrderIngest:
                 F.col("_state").isNull() | ((F.col("_state") + F.lit(lateness)) <= F.col("_wm"))
             )
             chosen = eligible.groupBy("OrderID").agg(F.min(F.struct("batch", "_ev")).alias("_c"))
-            chosen = chosen.select("OrderID", F.col("_c.batch").alias("_cb"), F.col("_c._ev").alias("_cev")).cache()
+            chosen = self._keep(chosen.select("OrderID", F.col("_c.batch").alias("_cb"), F.col("_c._ev").alias("_cev")))
             if chosen.limit(1).count() == 0:
                 break
             picked = pending.join(chosen, "OrderID").where(F.col("batch") == F.col("_cb"))
@@ -327,7 +343,8 @@ class OrderIngest:
                 .where(F.col("_cb").isNull() | (F.col("batch") > F.col("_cb")))
                 .withColumn("_state", F.greatest(F.col("_state"), F.col("_cev")))
                 .drop("_cb", "_cev")
-            ).cache()
+            )
+            pending = self._keep(pending)
         if not emitted_parts:
             return per_slice.limit(0).select(*FACT_COLUMNS, "batch", "_ev")
         out = emitted_parts[0]
@@ -338,6 +355,13 @@ class OrderIngest:
     # ------------------------------------------------------------------ the micro-batch
 
     def process(self, batch: DataFrame, mb: int) -> None:
+        """foreachBatch body: judge, deduplicate and write one micro-batch (see the module notes)."""
+        try:
+            self._process(batch, mb)
+        finally:
+            self._release()
+
+    def _process(self, batch: DataFrame, mb: int) -> None:
         spark = self.spark
         carry = self._load_carry(mb)
         # the batch's arrival span (one envelope column) fixes slice 0 on the first batch and bounds
@@ -348,14 +372,14 @@ class OrderIngest:
         origin = int(first) if carry is None else carry.origin
         s_micros = self.options.slice_seconds * _MICROS
         last_slice = carry.last_slice if carry else -1
-        sliced = decode_stream_records(batch).withColumn(
+        sliced = self._keep(decode_stream_records(batch).withColumn(
             "_slice", F.greatest(F.floor((F.col("_arr") - F.lit(origin)) / F.lit(s_micros)), F.lit(last_slice))
-        ).cache()
+        ))
         slice_bound = (int(last) - origin) // s_micros - last_slice + 1
         slices, nxt = self._slice_table(sliced, carry, origin, slice_bound)
-        judged = sliced.join(slices, "_slice").withColumn(
+        judged = self._keep(sliced.join(slices, "_slice").withColumn(
             "_late", F.col("_ev").isNotNull() & F.col("_wm").isNotNull() & (F.col("_ev") <= F.col("_wm"))
-        ).cache()
+        ))
         candidates = judged.where(~F.col("_late"))
         emitted = self._emit_bounded(candidates, mb) if self.options.bounded else self._emit_first(candidates, mb)
 
@@ -404,8 +428,6 @@ class OrderIngest:
             self._compact_seen(mb, nxt)
         # the carry is written last: a micro-batch without it is replayed from its start
         self._save_carry(nxt, mb)
-        judged.unpersist()
-        sliced.unpersist()
 
     # ------------------------------------------------------------------ running
 

@@ -16,6 +16,7 @@ def spark():
         extra={
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+            "spark.driver.memory": "6g",
         },
     )
     yield session
