@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .skew import join_by_key
 
 
 def local_components(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -38,27 +37,24 @@ def components(links: DataFrame, first: str = "a", second: str = "b") -> DataFra
     while not pairs.isEmpty():
         best = (
             pairs.union(pairs.select("b", "a"))
-            .groupBy("a").agg(F.min(_ranked("b", turn)).alias("best"), F.count(F.lit(1)).alias("n"))
-            .select("a", F.least("best", _ranked("a", turn))["node"].alias("target"), "n")
+            .groupBy("a").agg(F.min(_ranked("b", turn)).alias("best"))
+            .select("a", F.least("best", _ranked("a", turn))["node"].alias("target"))
         )
         best = cut_lineage(best)
+        # every table joined here was written before, so a skewed key can be split at run time
         if found is None:
             found = best.select(F.col("a").alias("id"), F.col("target").alias("at"))
         else:
-            size = found.groupBy(F.col("at")).agg(F.count(F.lit(1)).alias("n"))
-            step = size.join(best.select(F.col("a").alias("at"), "target"), "at")
-            moved = join_by_key(found, step, ["at"], "n", "id", "left")
+            moved = found.join(best.withColumnRenamed("a", "at"), "at", "left")
             found = cut_lineage(moved.select("id", F.coalesce("target", "at").alias("at")))
-        ends = best.select(F.col("a").alias("a"), F.col("target").alias("to_a"), "n")
-        left = join_by_key(pairs, ends, ["a"], "n", "b").select(F.col("to_a").alias("x"), "b")
-        ends = best.select(F.col("a").alias("b"), F.col("target").alias("to_b"), "n")
-        both = join_by_key(left, ends, ["b"], "n", "x").select("x", F.col("to_b").alias("y"))
-        pairs = cut_lineage(both.filter("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        left = pairs.join(best.withColumnRenamed("target", "x"), "a").select("x", "b")
+        both = left.join(best.select(F.col("a").alias("b"), F.col("target").alias("y")), "b").filter("x != y")
+        pairs = cut_lineage(both.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
         turn += 1
     if found is None:
         return pairs.select(F.col("a").alias("id"), F.col("a").alias("component"), F.lit(1).cast("bigint").alias("members"))
-    least = found.groupBy("at").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("members"))
-    return join_by_key(found, least, ["at"], "members", "id").select("id", "component", "members")
+    least = cut_lineage(found.groupBy("at").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("members")))
+    return found.join(least, "at").select("id", "component", "members")
 
 
 def _ranked(node: str, turn: int) -> Column:

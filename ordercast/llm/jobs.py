@@ -7,8 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage, work_path
 from ..tables import table
-from . import decontamination, jaccard_join, repeated_lines, toxicity, word_bpe
+from . import (
+    archives,
+    decontamination,
+    jaccard_join,
+    main_text,
+    repeated_lines,
+    repeated_passages,
+    sharding,
+    toxicity,
+    vector_neighbours,
+    word_bpe,
+)
+from .skew import join_by_key
 
 
 def held_out(id_col: str = "doc_id"):
@@ -69,3 +82,37 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests of both."""
     definition = tokenizer_definition()
     return word_bpe.digests(word_bpe.encode(table(spark, root, "documents"), definition), definition)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Web pages written as WARC archives, normalised and read back; of equal payloads, the page with the
+    largest id is the response and the others revisit it."""
+    written = archives.write_archives(table(spark, root, "pages"), work_path(spark, "crawl"))
+    index = archives.normalise(written, work_path(spark, "archive"))
+    records = cut_lineage(archives.read_payloads(index))
+    keepers = records.groupBy("payload_digest").agg(F.max("page_id").alias("keeper"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    typed = join_by_key(records, keepers, ["payload_digest"], "n", "page_id", "left")
+    revisit = F.coalesce(F.col("page_id") != F.col("keeper"), F.lit(False))
+    return typed.select("page_id", "payload_bytes", "payload_digest", F.when(revisit, "revisit").otherwise("response").alias("record_type"),
+                        F.when(revisit, F.col("keeper")).alias("refers_to"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in shards of equal row counts that keep equal texts together."""
+    placed = sharding.shard_documents(table(spark, root, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of one label that point almost the same way, with links and connected groups."""
+    return vector_neighbours.near_duplicates(table(spark, root, "embeddings"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract_text(table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words and more that a document shares with an earlier one."""
+    return repeated_passages.repeated_passages(table(spark, root, "documents"))

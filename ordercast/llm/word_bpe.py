@@ -76,8 +76,22 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _held(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, equal places of neighbours together."""
+    if not len(numbers):
+        return b""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T).tobytes(), 3)
+
+
+def _numbers(held: bytes) -> np.ndarray:
+    if not held:
+        return np.empty(0, np.int64)
+    raw = np.frombuffer(zstandard.decompress(held), np.uint8)
+    return np.ascontiguousarray(raw.reshape(4, -1).T).view(np.uint32).ravel().astype(np.int64)
+
+
 def _packed(definition: str, part_bytes: int):
-    """Rows of distinct words, and of texts as positions in them, for each part of a partition."""
+    """For each part of a partition, its distinct words, and its texts as places in that list."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = WordSplitter(definition)
@@ -86,67 +100,110 @@ def _packed(definition: str, part_bytes: int):
         ids, counts, places, size = [], [], [], 0
 
         def part() -> pa.RecordBatch:
-            flat = np.concatenate([np.empty(0, np.uint32), *places]).astype(np.uint32)
-            held = zstandard.compress(np.ascontiguousarray(flat.view(np.uint8).reshape(-1, 4).T).tobytes(), 3)
             return pa.record_batch({
-                "part": pa.array([base + number], pa.int64()), "words": pa.array([list(words)], pa.list_(pa.string())),
+                "part": pa.array([base + number], pa.int64()),
+                "words": pa.array([zstandard.compress("\n".join(words).encode(), 3)], pa.binary()),
                 "ids": pa.array([ids], pa.list_(pa.int64())), "counts": pa.array([counts], pa.list_(pa.int32())),
-                "places": pa.array([held], pa.binary())})
+                "places": pa.array([_held(np.concatenate(places))], pa.binary())})
 
         for batch in batches:
+            done = 0
             for texts in slices(batch.column("text")):
                 for text in texts.to_pylist():
                     found = split(text) if text else []
                     places.append(np.fromiter((words.setdefault(w, len(words)) for w in found), np.uint32, len(found)))
                     counts.append(len(found))
+                ids.extend(batch.column("id").slice(done, len(texts)).to_pylist())
+                done += len(texts)
                 size += texts.nbytes
-            ids.extend(batch.column("id").to_pylist())
-            if size >= part_bytes:
-                yield part()
-                number += 1
-                words, ids, counts, places, size = {}, [], [], [], 0
+                if size >= part_bytes:
+                    yield part()
+                    number += 1
+                    words, ids, counts, places, size = {}, [], [], [], 0
         if ids:
             yield part()
 
     return pack
 
 
-def _encoded(definition: str):
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, held in zip(batch.column("part").to_pylist(), batch.column("words").to_pylist(), strict=True):
+            words = zstandard.decompress(held).decode().split("\n")
+            if words != [""]:
+                yield pa.record_batch({"part": pa.array(np.full(len(words), part)), "word": pa.array(words),
+                                       "at": pa.array(np.arange(len(words), dtype=np.int32))})
+
+
+def _encoded(definition: str, most: int = 300_000):
+    """Token ids of words, each distinct one encoded once; a task gets all rows of a word."""
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
+        known: dict[str, list[int]] = {}
+        parts, places, found = [], [], []
+
+        def lists() -> pa.RecordBatch:
+            owner, place = np.concatenate(parts), np.concatenate(places)
+            sizes = np.array([len(t) for t in found], np.int64)
+            flat = np.array([k for t in found for k in t], np.int64)
+            order = np.lexsort((place, owner))
+            own = sizes[order]
+            each = np.arange(own.sum()) + np.repeat((np.cumsum(sizes) - sizes)[order] - (np.cumsum(own) - own), own)
+            flat, owner, place = flat[each], owner[order], place[order]
+            names, first = np.unique(owner, return_index=True)
+            last = np.append(first[1:], len(owner))
+            ends = np.append(0, np.cumsum(own))
+            return pa.record_batch({
+                "part": pa.array(names), "at": pa.array([_held(place[a:b]) for a, b in zip(first, last)], pa.binary()),
+                "sizes": pa.array([_held(own[a:b]) for a, b in zip(first, last)], pa.binary()),
+                "tokens": pa.array([_held(flat[ends[a] : ends[b]]) for a, b in zip(first, last)], pa.binary())})
+
         for batch in batches:
-            words = batch.column("word")
-            found = [e.ids for e in tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
-            yield pa.record_batch({"word": words, "tokens": pa.array(found, pa.list_(pa.int32()))})
+            words = batch.column("word").to_pylist()
+            new = list(dict.fromkeys(w for w in words if w not in known))
+            known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+            found.extend(known[w] for w in words)
+            parts.append(batch.column("part").to_numpy())
+            places.append(batch.column("at").to_numpy())
+            if len(found) >= most:
+                yield lists()
+                parts, places, found = [], [], []
+        if found:
+            yield lists()
 
     return encode
 
 
 def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
            part_bytes: int = PART_BYTES) -> DataFrame:
-    """Parts of the corpus: ``ids`` of texts, ``counts`` of their words, ``places`` of the words in the
-    part's list, and ``tokens``, the token ids of the words in that list.
+    """Parts of the corpus, each with the ids of its texts, their words as places in the part's list of
+    distinct words, and the token ids of that list. ``token_ids`` and ``digests`` turn them into texts.
 
-    ``texts_of`` turns a part into texts again. A null or empty text has no words. Every row is kept,
-    also with a null or repeated id.
+    A null or empty text has no words. Every row is kept, also with a null or repeated id.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     parts = cut_lineage(texts.mapInArrow(
-        _packed(definition, part_bytes),
-        "part bigint, words array<string>, ids array<bigint>, counts array<int>, places binary"))
-    used = parts.select("part", F.posexplode("words").alias("at", "word"))
-    table = used.select("word").distinct().mapInArrow(_encoded(definition), "word string, tokens array<int>")
-    lists = used.join(table, "word").groupBy("part").agg(F.array_sort(F.collect_list(F.struct("at", "tokens"))).alias("list"))
-    return parts.drop("words").join(lists.select("part", F.col("list.tokens").alias("tokens")), "part", "left")
-
-
-def texts_of(part: dict) -> Iterator[tuple[int | None, np.ndarray]]:
-    """(id, places of its words in the part's list) of every text of a part."""
-    raw = np.frombuffer(zstandard.decompress(part["places"]), np.uint8)
-    places = np.ascontiguousarray(raw.reshape(4, -1).T).view(np.uint32).ravel()
-    ends = np.cumsum(part["counts"], dtype=np.int64)
-    for row, end, count in zip(part["ids"], ends, part["counts"], strict=True):
-        yield row, places[end - count : end]
+        _packed(definition, part_bytes), "part bigint, words binary, ids array<bigint>, counts array<int>, places binary"))
+    words = parts.select("part", "words").mapInArrow(_unpacked, "part bigint, word string, at int")
+    table = words.repartition("word").mapInArrow(_encoded(definition), "part bigint, at binary, sizes binary, tokens binary")
+    lists = table.groupBy("part").agg(F.collect_list(F.struct("at", "sizes", "tokens")).alias("lists"))
+    return parts.drop("words").join(lists, "part", "left")
+
+
+def _part_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Of every part: text ids, their bounds in the places, places, and bounds and token ids of its words."""
+    for batch in batches:
+        for k in range(len(batch)):
+            part = batch.slice(k, 1).to_pylist()[0]
+            lists = part["lists"] or []
+            at, sizes, tokens = (np.concatenate([np.empty(0, np.int64), *[_numbers(x[name]) for x in lists]])
+                                 for name in ("at", "sizes", "tokens"))
+            order = np.argsort(at)
+            own = sizes[order]
+            each = np.arange(own.sum()) + np.repeat((np.cumsum(sizes) - sizes)[order] - (np.cumsum(own) - own), own)
+            bounds = np.append(0, np.cumsum(part["counts"], dtype=np.int64))
+            yield part["ids"], bounds, _numbers(part["places"]), np.append(0, np.cumsum(own)), tokens[each]
 
 
 def pieces(definition: str) -> list[str]:
@@ -160,42 +217,39 @@ def digests(encoded: DataFrame, definition: str, id_col: str = "doc_id") -> Data
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_id = pieces(definition)
-        for batch in batches:
-            for part in (row for k in range(len(batch)) for row in batch.slice(k, 1).to_pylist()):
-                tokens = part["tokens"] or []
-                numbers = np.array([" ".join(map(str, t)) for t in tokens], object)
-                decoded = np.array([" ".join([by_id[k] for k in t]) for t in tokens], object)
-                sizes = np.array([len(t) for t in tokens], np.int64)
-                out: dict[str, list] = {"id": [], "n": [], "ids": [], "text": []}
-                for row, at in texts_of(part):
-                    out["id"].append(row)
-                    out["n"].append(int(sizes[at].sum()) if len(at) else 0)
-                    for name, texts in (("ids", numbers), ("text", decoded)):
-                        joined = " ".join(texts[at].tolist()) if len(at) else ""
-                        out[name].append(hashlib.sha256(joined.encode()).hexdigest())
-                yield pa.record_batch({"id": pa.array(out["id"], pa.int64()), "n": pa.array(out["n"], pa.int64()),
-                                       "ids": pa.array(out["ids"]), "text": pa.array(out["text"])})
+        for ids, bounds, places, ends, tokens in _part_rows(batches):
+            sizes = np.diff(ends)
+            sums = np.append(0, np.cumsum(sizes[places]))
+            hashes = []
+            for texts in (list(map(str, range(len(by_id)))), by_id):
+                each = [texts[k] for k in tokens.tolist()]
+                words = np.array([" ".join(each[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], object)
+                hashes.append([hashlib.sha256(" ".join(words[places[a:b]].tolist()).encode()).hexdigest() if b > a
+                               else hashlib.sha256(b"").hexdigest() for a, b in zip(bounds[:-1], bounds[1:])])
+            yield pa.record_batch({"id": pa.array(ids, pa.int64()), "n": pa.array(np.diff(sums[bounds])),
+                                   "ids": pa.array(hashes[0]), "text": pa.array(hashes[1])})
 
     found = encoded.mapInArrow(digest, "id bigint, n bigint, ids string, text string")
     return found.select(F.col("id").alias(id_col), F.col("n").alias("n_tokens"), F.col("ids").alias("ids_sha256"),
                         F.col("text").alias("decoded_sha256"))
 
 
-def token_ids(encoded: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def token_ids(encoded: DataFrame, id_col: str = "doc_id", batch_words: int = 1_000_000) -> DataFrame:
     """Per text: its id and ``tokens``, the array of token ids."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (row for k in range(len(batch)) for row in batch.slice(k, 1).to_pylist()):
-                tokens = part["tokens"] or []
-                sizes = np.array([len(t) for t in tokens], np.int64)
-                flat = np.concatenate([np.empty(0, np.int32), *[np.array(t, np.int32) for t in tokens]]).astype(np.int32)
-                starts = np.cumsum(sizes) - sizes
-                for row, at in texts_of(part):
-                    own = sizes[at]
-                    each = np.arange(own.sum()) + np.repeat(starts[at] - (np.cumsum(own) - own), own)
-                    yield pa.record_batch({"id": pa.array([row], pa.int64()),
-                                           "tokens": pa.array([flat[each]], pa.list_(pa.int32()))})
+        for ids, bounds, places, ends, tokens in _part_rows(batches):
+            start = 0
+            while start < len(ids):
+                stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + batch_words, side="right")) - 1)
+                at = places[bounds[start] : bounds[stop]]
+                own = np.diff(ends)[at]
+                sums = np.append(0, np.cumsum(own))
+                each = np.arange(sums[-1]) + np.repeat(ends[at] - sums[:-1], own)
+                offsets = sums[bounds[start : stop + 1] - bounds[start]]
+                yield pa.record_batch({"id": pa.array(ids[start:stop], pa.int64()), "tokens": pa.ListArray.from_arrays(
+                    pa.array(offsets, pa.int32()), pa.array(tokens[each], pa.int32()))})
+                start = stop
 
     return encoded.mapInArrow(unpack, "id bigint, tokens array<int>").withColumnRenamed("id", id_col)
 
