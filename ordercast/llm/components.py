@@ -28,8 +28,9 @@ def components(links: DataFrame, first: str = "a", second: str = "b") -> DataFra
     """(id, component, members): the smallest id reachable from each id, itself included.
 
     Ids without a link to another id are left out. Each round merges every node into its best
-    neighbour and keeps only links between merged nodes, until none is left; the order by which
-    neighbours are judged changes from round to round, so long chains shrink by a share each time.
+    neighbour and keeps only links between merged nodes, until none is left. That is the smallest
+    one at first, which settles groups around one node at once; then the one with the smallest hash,
+    so long chains shrink by a share each time.
     """
     pairs = links.select(F.col(first).alias("a"), F.col(second).alias("b")).filter("a != b").distinct()
     pairs = cut_lineage(pairs)
@@ -58,5 +59,5 @@ def components(links: DataFrame, first: str = "a", second: str = "b") -> DataFra
 
 
 def _ranked(node: str, turn: int) -> Column:
-    rank = F.col(node) if turn == 0 else F.xxhash64(F.lit(turn), node)
+    rank = F.col(node) if turn == 0 else F.xxhash64(node)
     return F.struct(rank.alias("rank"), F.col(node).alias("node"))

@@ -170,7 +170,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.sequence(F.lit(0), F.lit(HASHES // ROWS - 1)),
         lambda band: F.xxhash64(band, F.substring("mins", band * width + 1, F.lit(width))))).alias("band", "key"))
     crowds = bands.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    crowded = join_by_key(bands.select("id", "key"), crowds, ["key"], "members", "id")
+    crowded = join_by_key(bands.select("id", "key"), crowds, ["key"])
     candidates = in_blocks(crowded, ["key"], "members", "id", BLOCK).join(
         classes.select(F.col("copy_of").alias("id"), "mins"), "id")
     links = by_task(candidates.select("task", "side", "own", "id", "mins")).mapInPandas(
@@ -186,6 +186,6 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     reached = classes.join(linked.join(joined, "id", "left").withColumnRenamed("id", "copy_of"), "copy_of", "left").select(
         *same, "copy_of", "copies", F.coalesce("group_id", "copy_of").alias("group_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    out = join_by_key(sketches.select("id", *same), reached, same, "copies", "id", "left")
+    out = join_by_key(sketches.select("id", *same), reached, same, "left")
     return out.select(F.col("id").alias(id_col), F.coalesce("group_id", "id").alias("group_id"),
                       F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("copy_of", "id").alias("copy_of"))

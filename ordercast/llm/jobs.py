@@ -90,8 +90,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     written = archives.write_archives(table(spark, root, "pages"), work_path(spark, "crawl"))
     index = archives.normalise(written, work_path(spark, "archive"))
     records = cut_lineage(archives.read_payloads(index))
-    keepers = records.groupBy("payload_digest").agg(F.max("page_id").alias("keeper"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    typed = join_by_key(records, keepers, ["payload_digest"], "n", "page_id", "left")
+    keepers = records.groupBy("payload_digest").agg(F.max("page_id").alias("keeper"))
+    typed = join_by_key(records, keepers, ["payload_digest"], "left")
     revisit = F.coalesce(F.col("page_id") != F.col("keeper"), F.lit(False))
     return typed.select("page_id", "payload_bytes", "payload_digest", F.when(revisit, "revisit").otherwise("response").alias("record_type"),
                         F.when(revisit, F.col("keeper")).alias("refers_to"))

@@ -49,10 +49,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = _hashed_lines(named.filter("id is not null"), min_length)
     # copies of a line inside one document meet before the shuffle
-    holders = found.groupBy("a", "b", "id").agg(F.count(F.lit(1)).alias("n"))
-    shared = holders.groupBy("a", "b").agg(F.count(F.lit(1)).alias("documents"), F.max("id").alias("keeper"), F.sum("n").alias("n"))
+    holders = found.select("a", "b", "id").distinct()
+    shared = holders.groupBy("a", "b").agg(F.count(F.lit(1)).alias("documents"), F.max("id").alias("keeper"))
     shared = shared.filter(F.col("documents") >= min_documents).drop("documents")
-    dropped = join_by_key(found, shared, ["a", "b"], "n", "id").filter("id != keeper")
+    dropped = join_by_key(found, shared, ["a", "b"]).filter("id != keeper")
     positions = dropped.groupBy("id").agg(F.collect_set("at").alias("_dropped")).withColumnRenamed("id", id_col)
     both = docs.join(positions, id_col, "left")
     every = lines(F.col(text_col))

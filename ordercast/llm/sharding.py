@@ -72,7 +72,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS,
     singles = cut_lineage(every.join(alone, "shard", "left").fillna(0))
     total = rows.count()
     groups = _settle(linked, singles, total, shards, rounds)
-    placed = join_by_key(rows, groups, ["a", "b"], "n", "id", "left").withColumn("label", F.coalesce("label", "shard")).drop("n", "shard")
+    placed = join_by_key(rows, groups, ["a", "b"], "left").withColumn("label", F.coalesce("label", "shard")).drop("n", "shard")
     numbered = global_row_number(placed, [F.col(c) for c in ("label", "a", "b", "id")], "position")
     shard = equal_buckets(F.col("position"), F.lit(total), shards) - 1 if total >= shards else (F.col("position") - 1).cast("int")
     small, larger = divmod(total, shards)

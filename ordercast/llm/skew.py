@@ -9,28 +9,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEYS = 1000
+from ..session import cut_lineage
 
 
-def join_by_key(rows: DataFrame, groups: DataFrame, keys: list[str], count: str, spread: str,
-                how: str = "inner") -> DataFrame:
-    """``rows`` with the columns of ``groups``, which has one row for each key and, in ``count``, how
-    many rows have it.
+def join_by_key(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` with the columns of ``groups``, which has one row for each key.
 
-    The ``HOT_KEYS`` most frequent keys are broadcast, a fixed number, so every key that is left
-    holds less than one in ``HOT_KEYS`` of the rows. Rows already matched are dealt out by
-    ``spread`` in the join that serves the others.
+    The groups are written first. Both sides of the join then come straight from a shuffle, and only so
+    can adaptive execution split the partition of a key that very many rows have.
     """
-    values = [c for c in groups.columns if c not in keys]
-    held = F.struct(*values)
-    hot = groups.orderBy(F.desc(count)).limit(HOT_KEYS).select(*keys, held.alias("_hot"))
-    near = rows.join(F.broadcast(hot), keys, "left").withColumn(
-        "_part", F.when(F.col("_hot").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(spread), F.lit(1 << 30))).cast("int"))
-    far = groups.select(*keys, F.lit(0).alias("_part"), held.alias("_far"))
-    both = near.join(far, [*keys, "_part"], "left").withColumn("_held", F.coalesce("_hot", "_far"))
-    if how == "inner":
-        both = both.filter(F.col("_held").isNotNull())
-    return both.select(*rows.columns, *[F.col("_held")[v].alias(v) for v in values])
+    return rows.join(cut_lineage(groups), keys, how)
 
 
 def in_blocks(rows: DataFrame, group: list[str], count: str, member: str, size: int) -> DataFrame:

@@ -153,7 +153,7 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         _visits(books, length, reach), "id bigint, label int, copies bigint, vector array<float>, cell bigint, home boolean")
     visits = cut_lineage(visits)
     crowds = visits.groupBy("label", "cell").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    tasks = in_blocks(join_by_key(visits, crowds, ["label", "cell"], "members", "id"), ["label", "cell"], "members", "id", BLOCK)
+    tasks = in_blocks(join_by_key(visits, crowds, ["label", "cell"]), ["label", "cell"], "members", "id", BLOCK)
     found = cut_lineage(by_task(tasks.select("task", "side", "own", "home", "id", "copies", "vector")).mapInPandas(
         _compare(cosine), "id bigint, links bigint, to bigint"))
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -161,7 +161,7 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     reached = classes.select(*same, "copies", F.col("first").alias("id")).join(linked, "id", "left").join(joined, "id", "left").select(
         *same, "copies", F.coalesce("component", "id").alias("component_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    out = join_by_key(keyed.select("id", *same, "usable"), reached, same, "copies", "id", "left")
+    out = join_by_key(keyed.select("id", *same, "usable"), reached, same, "left")
     component = F.when(F.col("usable"), F.coalesce("component_id", "id")).otherwise(F.col("id"))
     return out.select(F.col("id").alias(id_col), F.when(F.col("usable"), F.coalesce("n_links", F.lit(0))).otherwise(0).cast("bigint").alias("n_links"),
                       component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
