@@ -21,18 +21,46 @@ def payload_text(data: Column | str = "data") -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
+_STRICT = {"allowSingleQuotes": "false", "timeZone": "UTC"}
+_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
+_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
 def _typed_schema() -> str:
-    return ", ".join(f"`{c.name}` {c.spark_type.simpleString()}" for c in FACT_ORDERS.columns)
+    types = {c.name: c.spark_type.simpleString() for c in FACT_ORDERS.columns} | {"OrderDate": "string"}
+    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+
+
+def _is_object(text: Column) -> Column:
+    """Whether nothing but white space surrounds the outermost braces."""
+    return F.rlike(text, F.lit(r"(?s)^\s*\{.*\}\s*$"))
+
+
+def utc_time(text: Column) -> Column:
+    """ISO date-time text as a timestamp; without an offset it is UTC. Any other text gives null."""
+    known = F.when(F.rlike(text, F.lit(_DATE_TIME + _OFFSET)), text).when(F.rlike(text, F.lit(_DATE_TIME + "$")), F.concat(text, F.lit("Z")))
+    return known.try_cast("timestamp")
+
+
+def _order_date(text: Column, value: Column) -> Column:
+    """A JSON integer is epoch seconds, a JSON string a date-time."""
+    number = F.rlike(text, F.lit(r'"OrderDate"\s*:\s*[-\d]'))
+    seconds = F.when(F.rlike(value, F.lit(r"^-?\d{1,11}$")), F.timestamp_seconds(value.try_cast("bigint")))
+    return F.when(number, seconds).otherwise(utc_time(value))
 
 
 def decoded_struct(text: Column) -> Column:
     """The payload parsed into the order schema (case-sensitive names, bad fields null)."""
-    return F.from_json(text, _typed_schema())
+    status_is_text = F.rlike(text, F.lit(r'"OrderStatus"\s*:\s*"'))
+    parsed = F.when(_is_object(text), F.from_json(text, _typed_schema(), _STRICT))
+    # within the array's function the parsed struct is a value, so the text is parsed once
+    return F.element_at(F.transform(F.array(parsed), lambda order: order.withField("OrderDate", _order_date(text, order["OrderDate"])).withField(
+        "OrderStatus", F.when(status_is_text, order["OrderStatus"]))), 1)
 
 
 def present_map(text: Column) -> Column:
     """Raw key/value pairs of a JSON object payload; null when the payload is not an object."""
-    return F.from_json(text, "map<string,string>")
+    return F.when(_is_object(text), F.from_json(text, "map<string,string>", _STRICT))
 
 
 def decode_orders(records: DataFrame, keep: tuple[str, ...] = ("shard", "sequence", "arrival_ts")) -> DataFrame:

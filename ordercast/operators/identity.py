@@ -3,9 +3,10 @@
 Links are kept as (match key, customer id) memberships rather than id pairs, so a key shared by
 many accounts costs one row per account. Connected components are found by min-label
 propagation over those memberships: each round every key takes the smallest label among its
-members and every account the smallest label among its keys, until no label changes. Each round
-is two grouped aggregations (partially aggregated, so a hot key is combined map-side) and the
-labels are checkpointed to the shared folder between rounds.
+members, every account the smallest label among its keys and then the label of the account that
+this label names, until no label changes. So rounds grow with the logarithm of the longest chain.
+Groups are aggregated map-side first, so a hot key is combined before the shuffle, and labels are
+checkpointed to the shared folder between rounds.
 """
 
 from __future__ import annotations
@@ -41,25 +42,23 @@ def duplicate_pairs(customers: DataFrame) -> DataFrame:
     return per.select("id_a", "id_b", match_on.alias("match_on"))
 
 
-def identity_clusters(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(customers: DataFrame) -> DataFrame:
     """CustomerID, cluster_id (smallest id in its component), cluster_size; linked ids only."""
     members = cut_lineage(match_keys(customers).select(F.concat_ws(":", "kind", "key").alias("g"), "CustomerID"))
     # keys with a single account link nothing
     sizes = members.groupBy("g").agg(F.count(F.lit(1)).alias("_n"))
     links = cut_lineage(members.join(sizes.where(F.col("_n") > 1).select("g"), "g"))
     labels = cut_lineage(links.select("CustomerID").distinct().withColumn("label", F.col("CustomerID")))
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         group_min = links.join(labels, "CustomerID").groupBy("g").agg(F.min("label").alias("gl"))
         proposed = links.join(group_min, "g").groupBy("CustomerID").agg(F.min("gl").alias("new"))
-        updated = labels.join(proposed, "CustomerID", "left").select(
-            "CustomerID", F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"),
-            (F.col("new") < F.col("label")).alias("_changed"),
-        )
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+        lowered = cut_lineage(labels.join(proposed, "CustomerID").select("CustomerID", F.col("label").alias("old"), F.least("label", "new").alias("label")))
+        # a label is an account too: taking over that account's label doubles the distance covered
+        onward = lowered.select(F.col("CustomerID").alias("label"), F.col("label").alias("next"))
+        updated = cut_lineage(lowered.join(onward, "label").select("CustomerID", "old", F.col("next").alias("label")))
+        changed = not updated.where("label < old").isEmpty()
+        labels = updated.drop("old")
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sized, "label").where(F.col("cluster_size") >= 2).select(
         "CustomerID", F.col("label").alias("cluster_id"), "cluster_size"

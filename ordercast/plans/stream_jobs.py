@@ -142,7 +142,9 @@ def backfill_dropped_orders(spark: SparkSession, root: str) -> DataFrame:
     staged = work_path(spark, "backfill")
     inserts.write.parquet(staged)
     added = spark.read.parquet(staged)
-    deliver(added.select(F.lit(-1).cast("bigint").alias("batch_id"), *FACT_COLUMNS, F.lit(-1).cast("bigint").alias("mb")), paths.fact)
+    # below every id used so far, so no earlier backfill is replaced
+    own = F.lit(min(fact.agg(F.min("mb")).first()[0] or 0, 0) - 1).cast("bigint")
+    deliver(added.select(own.alias("batch_id"), *FACT_COLUMNS, own.alias("mb")), paths.fact)
     return added
 
 
@@ -158,7 +160,7 @@ def stream_static_enrich(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ingest_from_latest(spark: SparkSession, root: str, start: dt.datetime = dt.datetime(2026, 3, 16)) -> DataFrame:
+def ingest_from_latest(spark: SparkSession, root: str, start: dt.datetime = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)) -> DataFrame:
     """The ingest started at the stream's newest position at ``start``, skipping the backlog.
 
     The starting position per shard is saved once beside the checkpoint and reused on restart.
