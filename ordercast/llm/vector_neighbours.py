@@ -1,9 +1,11 @@
 """Near-duplicate embeddings, found through an inverted multi-index.
 
 Vectors are scaled to length one and cut in halves; each half has its own codebook, and a pair of codes
-is a cell. Every vector is stored in its own cell and looks for neighbours in others, nearest first. A
-cell is left out only when a lower bound on the distance to everything in it exceeds the radius that
-the cosine threshold gives, so the search ends at a recall of 1. Comparisons are exact.
+is a cell. Every vector is stored in its own cell and looks for neighbours in others, nearest first.
+For every cell, a plane is known that lies between the vector and everything in the cell. A neighbour's
+offset spreads over all dimensions, so along that plane's normal it is rarely more than a few standard
+deviations: the search ends where a neighbour would need more than ``DEVIATIONS``. In few dimensions that
+is the whole radius, and nothing can be missed. Comparisons are exact.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ COSINE = 0.98
 SAMPLE_ROWS = 20_000
 CELL_ROWS = 64
 BLOCK = 1024
+DEVIATIONS = 4
 
 
 def codebook(points: np.ndarray, codes: int, rounds: int = 12) -> np.ndarray:
@@ -85,8 +88,8 @@ def _visits(books: tuple[np.ndarray, np.ndarray], length: int, reach: float):
             if len(others):
                 yield others.assign(cell=-others["vector"].map(len).astype("int64"), home=True)
             rows = batch[usual]
-            for start in range(0, len(rows), 2000):
-                part = rows[start : start + 2000]
+            for start in range(0, len(rows), 200):
+                part = rows[start : start + 200]
                 unit = unit_rows(part["vector"])
                 half = length // 2
                 near_a, bound_a = code_bounds(unit[:, :half], books[0])
@@ -148,7 +151,7 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     codes = int(np.clip(np.sqrt(total / CELL_ROWS), 2, 256))
     books = codebook(points[:, : length // 2], codes), codebook(points[:, length // 2 :], codes)
 
-    reach = 2 - 2 * cosine + 1e-9
+    reach = (2 - 2 * cosine) * min(1.0, DEVIATIONS**2 / length) + 1e-9
     visits = classes.select(F.col("first").alias("id"), "label", "copies", "vector").mapInPandas(
         _visits(books, length, reach), "id bigint, label int, copies bigint, vector array<float>, cell bigint, home boolean")
     visits = cut_lineage(visits)
