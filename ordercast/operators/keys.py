@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from ..spec import TableSpec
 
 
+def attach(rows: DataFrame, attributes: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``rows`` with the columns of ``attributes``, which has one row for each key.
+
+    The attributes are written first. Both sides of the join then come straight from a shuffle, and only
+    so can adaptive execution split the partition of a key that very many rows have.
+    """
+    return rows.join(cut_lineage(attributes), key, how)
+
+
 def primary_key_violations(raw: DataFrame, spec: TableSpec, table_name: str) -> DataFrame:
     """Key values that are null or repeated, with their row count and distinct full-row count."""
     key = spec.primary_key
@@ -24,11 +34,12 @@ def foreign_key_orphans(facts: DataFrame, parents: dict[str, DataFrame]) -> Data
     """Fact rows whose non-null foreign key has no parent row, one row per (OrderID, column).
 
     ``parents`` maps a fact column to the parent table holding a key column of the same name.
-    Each check is an anti-join against the parent's distinct keys.
+    Each check is an anti-join against the parent as it is: repeated parent rows change nothing, and
+    without an aggregate in between a hot key can be split.
     """
     parts = []
     for column, parent in parents.items():
-        keys = parent.select(F.col(column)).where(F.col(column).isNotNull()).distinct()
+        keys = parent.select(F.col(column)).where(F.col(column).isNotNull())
         orphans = facts.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
         parts.append(orphans.select("OrderID", F.lit(column).alias("fk_column"), F.col(column).cast("bigint").alias("fk_value")))
     out = parts[0]

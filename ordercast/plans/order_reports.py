@@ -2,9 +2,9 @@
 
 Each report has a DataFrame-level function (taking the facts and any loaded dimension) and a
 ``(spark, root)`` wrapper that reads the tables under ``root``. All of them are plain
-aggregations, joins and windows; per-key skew (a hot customer or restaurant) is absorbed by
-partial aggregation before the shuffle, and dimension joins are left to AQE, which broadcasts a
-side only after measuring it at run time.
+aggregations, joins and windows. A hot customer or restaurant is absorbed by partial aggregation
+before the shuffle, or, where single orders meet one row per key, by ``attach``, whose joins adaptive
+execution can split. A side is broadcast only after its size is measured at run time.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.normalize import is_status, iso_weekday, money_sum, status_key, utc_day, utc_hour
 from ..operators import dimensions as dims
+from ..operators.keys import attach
 from . import inputs
 
 UNKNOWN = "unknown"
@@ -121,7 +122,7 @@ def top_restaurants_by_delivered_value(spark: SparkSession, root: str) -> DataFr
 def with_cuisine(facts: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Facts with ``cuisine`` resolved from the restaurant's loaded rows, 'unknown' if unresolved."""
     cuisine = dims.restaurant_cuisine(restaurants)
-    return facts.join(cuisine, "RestaurantID", "left").withColumn(
+    return attach(facts, cuisine, "RestaurantID").withColumn(
         "cuisine", F.coalesce(F.col("cuisine"), F.lit(UNKNOWN))
     )
 
@@ -203,7 +204,7 @@ def restaurant_value_outliers(facts: DataFrame, min_orders: int = 30, z_limit: f
         F.avg(F.col("OrderValue").cast("double")).alias("mean"),
         F.stddev_pop(F.col("OrderValue").cast("double")).alias("stddev"),
     ).where((F.col("_n") >= min_orders) & (F.col("stddev") > 0))
-    scored = valued.join(stats, "RestaurantID").withColumn(
+    scored = attach(valued, stats, "RestaurantID", "inner").withColumn(
         "z", (F.col("OrderValue").cast("double") - F.col("mean")) / F.col("stddev")
     )
     return scored.where(F.abs("z") > z_limit).select("OrderID", "RestaurantID", "OrderValue", "mean", "stddev", "z")
@@ -260,7 +261,7 @@ def order_value_quantiles_by_cuisine(spark: SparkSession, root: str) -> DataFram
 def with_vehicle(facts: DataFrame, drivers: DataFrame) -> DataFrame:
     """Facts with ``vehicle_type`` resolved from the driver's loaded rows, 'unknown' if unresolved."""
     vehicle = dims.driver_vehicle(drivers)
-    return facts.join(vehicle, "DriverID", "left").withColumn(
+    return attach(facts, vehicle, "DriverID").withColumn(
         "vehicle_type", F.coalesce(F.col("vehicle_type"), F.lit(UNKNOWN))
     )
 
@@ -373,7 +374,7 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
 def registration_cohorts(facts: DataFrame, customers: DataFrame) -> DataFrame:
     reg = dims.customer_registration(customers)
     dated = facts.where(F.col("CustomerID").isNotNull() & F.col("OrderDate").isNotNull())
-    joined = dated.join(reg, "CustomerID")
+    joined = attach(dated, reg, "CustomerID", "inner")
     return joined.select(
         F.trunc("RegistrationDate", "month").alias("cohort_month"),
         F.trunc(utc_day("OrderDate"), "month").alias("order_month"),
@@ -422,7 +423,7 @@ def new_vs_returning_customers_daily(spark: SparkSession, root: str) -> DataFram
 def early_orders(facts: DataFrame, customers: DataFrame) -> DataFrame:
     reg = dims.customer_registration(customers)
     dated = facts.where(F.col("CustomerID").isNotNull() & F.col("OrderDate").isNotNull())
-    joined = dated.join(reg, "CustomerID").withColumn("_day", utc_day("OrderDate"))
+    joined = attach(dated, reg, "CustomerID", "inner").withColumn("_day", utc_day("OrderDate"))
     return joined.where(F.col("_day") < F.col("RegistrationDate")).select(
         "OrderID", "CustomerID", "OrderDate", "RegistrationDate",
         F.datediff("RegistrationDate", "_day").cast("int").alias("days_before"),
@@ -477,7 +478,7 @@ def orphan_shares(facts: DataFrame, customers: DataFrame, restaurants: DataFrame
     marked = facts.where(F.col("OrderDate").isNotNull()).withColumn("day", utc_day("OrderDate"))
     for column, parent in (("CustomerID", customers), ("RestaurantID", restaurants), ("DriverID", drivers)):
         keys = parent.select(F.col(column)).where(F.col(column).isNotNull()).distinct().withColumn(f"_has_{column}", F.lit(True))
-        marked = marked.join(keys, column, "left")
+        marked = attach(marked, keys, column)
     orders = F.count(F.lit(1))
 
     def orphan(column):

@@ -56,6 +56,10 @@ def shard_of(key: str = "partition_key", shards: int = 8):
 
 
 def publish(envelopes: DataFrame, path: str, shards: int = 8) -> None:
-    """Append envelopes to a log folder partitioned by shard (routing by ``shard_of`` if absent)."""
+    """Append envelopes to a log folder partitioned by shard (routing by ``shard_of`` if absent).
+
+    Tasks write ranges of (shard, sequence), so a hot shard is written by several of them, each file in order.
+    """
     df = envelopes if "shard" in envelopes.columns else envelopes.withColumn("shard", shard_of("partition_key", shards))
-    df.repartition("shard").write.mode("append").partitionBy("shard").parquet(path)
+    place = [c for c in ("shard", "sequence") if c in df.columns]
+    df.repartitionByRange(*place).sortWithinPartitions(*place).write.mode("append").partitionBy("shard").parquet(path)
