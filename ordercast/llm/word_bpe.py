@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ..session import cut_lineage
+from ..session import work_path
 from .words import slices
 
 PART_BYTES = 32_000_000
@@ -175,6 +175,17 @@ def _encoded(definition: str, most: int = 300_000):
     return encode
 
 
+def _dealt_by(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` written once to the shared folder in buckets of ``column``, so that a join on it moves only
+    the other side."""
+    spark = rows.sparkSession
+    path = work_path(spark, "parts")
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.write.bucketBy(buckets, column).option("path", path).saveAsTable(name, format="parquet")
+    return spark.table(name)
+
+
 def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
            part_bytes: int = PART_BYTES) -> DataFrame:
     """Parts of the corpus, each with the ids of its texts, their words as places in the part's list of
@@ -183,8 +194,8 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
     A null or empty text has no words. Every row is kept, also with a null or repeated id.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    parts = cut_lineage(texts.mapInArrow(
-        _packed(definition, part_bytes), "part bigint, words binary, ids array<bigint>, counts array<int>, places binary"))
+    parts = _dealt_by(texts.mapInArrow(
+        _packed(definition, part_bytes), "part bigint, words binary, ids array<bigint>, counts array<int>, places binary"), "part")
     words = parts.select("part", "words").mapInArrow(_unpacked, "part bigint, word string, at int")
     table = words.repartition("word").mapInArrow(_encoded(definition), "part bigint, at binary, sizes binary, tokens binary")
     lists = table.groupBy("part").agg(F.collect_list(F.struct("at", "sizes", "tokens")).alias("lists"))
