@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.normalize import category_key
+from ..sources.extracts import MALFORMED
 from ..spec import Column as SpecColumn
 from ..spec import TableSpec
 
@@ -59,6 +60,8 @@ def violation(col: SpecColumn) -> Column | None:
 def validate_extract(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """All extract rows typed per ``spec`` plus ``reason`` (null for conforming rows)."""
     checks = [v for v in (violation(c) for c in spec.columns) if v is not None]
+    if MALFORMED in raw.columns:
+        checks.insert(0, F.when(F.col(MALFORMED).isNotNull(), F.lit("malformed line")))
     reason = F.concat_ws("; ", *checks) if checks else F.lit("")
     typed = raw.select(
         *[converted(c).alias(c.name) for c in spec.columns],

@@ -14,6 +14,7 @@ from ..functions.normalize import utc_day
 from ..functions.payload import decode_for_quarantine, decode_orders, payload_text
 from ..operators.first_arrival import ARRIVAL_ORDER, first_arrival_orders
 from ..operators.ordered import global_row_number
+from ..session import work_path
 from ..spec import FACT_COLUMNS
 
 _MICROS = 1_000_000
@@ -37,8 +38,10 @@ def quarantine(records: DataFrame) -> DataFrame:
 
 
 def order_payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Side output of ingestion: unusable records with raw text and reason."""
-    return quarantine(tables.order_records(spark, root))
+    """Unusable records with raw text and reason, written to a quarantine table and read back."""
+    path = work_path(spark, "quarantine")
+    quarantine(tables.order_records(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _keyed(records: DataFrame) -> DataFrame:

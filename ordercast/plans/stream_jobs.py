@@ -24,6 +24,7 @@ from ..streaming.ingest import (
     OrderIngest,
     batch_metrics,
     deliver,
+    deliver_batch,
     read_fact,
     read_side,
 )
@@ -35,10 +36,10 @@ def _log_path(root: str) -> str:
 
 
 def run_ingest(spark: SparkSession, root: str, options: IngestOptions = IngestOptions(),
-               folder: str | None = None, start_after: dt.datetime | None = None) -> IngestPaths:
-    """Run the ingest over the log under ``root`` until its backlog is done; returns its paths."""
+               folder: str | None = None, start_after: dt.datetime | None = None, log: str | None = None) -> IngestPaths:
+    """Run the ingest over ``log`` (default: the one under ``root``) until its backlog is done; returns its paths."""
     paths = IngestPaths.under(folder or work_path(spark, "ingest"))
-    stream = read_record_stream(spark, _log_path(root))
+    stream = read_record_stream(spark, log or _log_path(root))
     if start_after is not None:
         stream = stream.where(F.col("arrival_ts") > F.lit(start_after))
     OrderIngest(spark, paths, options).run_available(stream)
@@ -81,16 +82,22 @@ def dedup_orders_within_watermark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_orders_restart(spark: SparkSession, root: str) -> DataFrame:
-    """The ingest stopped, restarted from its checkpoint, and its last batch delivered again.
+    """The ingest stopped halfway through the log, restarted from its checkpoint, and its last batch
+    delivered again.
 
-    The restarted query resumes offsets, slice numbering, watermark and seen keys from the
-    checkpoint; the redelivered batch replaces its own rows, so the table ends as if the job had
-    never stopped.
+    The log arrives in two parts. The query stops after the first; the restarted one resumes offsets,
+    slice numbering, watermark and seen keys from the checkpoint and reads only the second. The
+    redelivered batch replaces its own rows, so the table ends as if the job had never stopped.
     """
-    folder = work_path(spark, "ingest-restart")
-    paths = run_ingest(spark, root, folder=folder)
-    # restart from the same checkpoint: the backlog is done, nothing is read again
-    run_ingest(spark, root, folder=folder)
+    folder, log = work_path(spark, "ingest-restart"), work_path(spark, "arriving-log")
+    records = tables.order_records(spark, root)
+    arrival = F.unix_micros("arrival_ts")
+    first, last = records.agg(F.min(arrival), F.max(arrival)).first()
+    second_part = F.coalesce(arrival > F.lit(((first or 0) + (last or 0)) // 2), F.lit(False))
+    records.where(~second_part).write.parquet(log)
+    paths = run_ingest(spark, root, folder=folder, log=log)
+    records.where(second_part).write.mode("append").parquet(log)
+    run_ingest(spark, root, folder=folder, log=log)
     # the sink receives its last micro-batch a second time, as after a crash before commit
     last = spark.read.parquet(paths.fact).agg(F.max("mb")).collect()[0][0]
     if last is not None:
@@ -99,14 +106,13 @@ def ingest_orders_restart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def idempotent_batch_append(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest, then deliver batch 0 and the last batch again; each delivery replaces its own slice."""
+    """Ingest, then deliver the first and the last batch again; each delivery replaces only its own rows."""
     paths = run_ingest(spark, root)
-    fact = spark.read.parquet(paths.fact)
-    bounds = fact.agg(F.min("batch_id"), F.max("batch_id")).collect()[0]
-    wanted = [b for b in {bounds[0], bounds[1]} if b is not None]
-    holders = sorted(r[0] for r in fact.where(F.col("batch_id").isin(wanted)).select("mb").distinct().collect())
-    for mb in holders:
-        _redeliver(spark, paths, mb)
+    bounds = read_fact(spark, paths.fact).agg(F.min("batch_id"), F.max("batch_id")).first()
+    for batch in sorted({b for b in bounds if b is not None}):
+        again = work_path(spark, "redelivery")
+        read_fact(spark, paths.fact).where(F.col("batch_id") == batch).write.parquet(f"{again}/rows")
+        deliver_batch(spark.read.parquet(f"{again}/rows"), paths.fact, batch, f"{again}/kept")
     return read_fact(spark, paths.fact)
 
 
@@ -115,13 +121,12 @@ def refresh_then_reingest(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse.scratch_warehouse(spark)
     first = run_ingest(spark, root)
     warehouse.refresh_star(spark, wh, warehouse._extracts(spark, root))
-    fact_table = wh.table(warehouse.FACT_ORDERS)
-    _facts_of(spark, first).write.insertInto(fact_table)
+    warehouse.insert_facts(wh, _facts_of(spark, first))
     warehouse.refresh_star(spark, wh, warehouse._extracts(spark, root))
     # a new table generation gets its own checkpoint
     second = run_ingest(spark, root)
-    _facts_of(spark, second).write.insertInto(fact_table)
-    return spark.table(fact_table)
+    warehouse.insert_facts(wh, _facts_of(spark, second))
+    return spark.table(wh.table(warehouse.FACT_ORDERS))
 
 
 def backfill(fact: DataFrame, first_arrival: DataFrame) -> DataFrame:

@@ -116,6 +116,28 @@ def deliver(rows: DataFrame, fact_path: str) -> None:
     _overwrite_partitions(rows, fact_path, [_MB])
 
 
+def deliver_batch(rows: DataFrame, fact_path: str, batch_id: int, staging: str) -> None:
+    """Write the fact rows of one batch id, replacing what that batch delivered before.
+
+    Rows of other batches stay as they are, also those of the same micro-batch. A batch may reach over
+    the end of a micro-batch, so every micro-batch folder that holds rows of it is written anew, from a
+    copy made under the new folder ``staging``.
+    """
+    spark = rows.sparkSession
+    held = spark.read.parquet(fact_path)
+    own = F.col("batch_id").eqNullSafe(F.lit(batch_id))
+    # a handful of values: the micro-batches that one batch reaches into
+    homes = sorted(r[0] for r in held.where(own).select(_MB).distinct().collect())
+    homes = homes or [held.agg(F.max(_MB)).first()[0] or 0]
+    for home in homes:
+        part = held.where((F.col(_MB) == home) & ~own).drop(_MB)
+        if home == homes[0]:
+            part = part.unionByName(rows.select(part.columns))
+        part.write.parquet(f"{staging}/{home}")
+    for home in homes:
+        spark.read.parquet(f"{staging}/{home}").write.mode("overwrite").parquet(f"{fact_path}/{_MB}={home}")
+
+
 def decode_stream_records(records: DataFrame) -> DataFrame:
     """Envelopes with decoded fact fields, quarantine reason and event time in microseconds."""
     text = payload_text("data")

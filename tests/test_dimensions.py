@@ -14,7 +14,7 @@ from ordercast.sources.extracts import read_extract_csv
 from ordercast.spec import DIM_CUSTOMERS, DIM_DRIVERS, DIM_RESTAURANTS
 
 # made-up customer extract lines: a doubled quote, an empty field, bad dates, an over-long name,
-# a repeated key with a changed field and an exact repeat
+# a repeated key with a changed field, an exact repeat, and lines with too few and too many fields
 CUSTOMER_CSV = "\n".join([
     "CustomerID,CustomerName,CustomerEmail,CustomerPhone,CustomerAddress,RegistrationDate",
     '1,"Ann ""Annie"" Lee",ann@example.test,0123-555-0100,"1 Elm St, Town, ST 00001",2023-01-05',
@@ -25,6 +25,8 @@ CUSTOMER_CSV = "\n".join([
     '6,Ed,ed@example.test,555-010-0133,"6 Elm St, Town, ST 00006",2024-04-01',
     '6,Ed (upd),ed@example.test,555-010-0133,"6 Elm St, Town, ST 00006",2024-04-01',
     '6,Ed,ed@example.test,555-010-0133,"6 Elm St, Town, ST 00006",2024-04-01',
+    "7,Flo,flo@example.test",
+    '8,Gus,gus@example.test,555-010-0144,"8 Elm St, Town, ST 00008",2024-04-01,surplus',
 ])
 
 
@@ -40,7 +42,8 @@ def test_customer_csv_load_and_quarantine(spark, scratch):
     assert rows[0].CustomerPhone == "0123-555-0100"
     assert rows[1].CustomerEmail is None and rows[1].RegistrationDate == dt.date(2022, 12, 31)
     reasons = {r.CustomerID: r.reason for r in rejected.collect()}
-    assert set(reasons) == {"3", "4", "5"}
+    assert set(reasons) == {"3", "4", "5", "7", "8"}
+    assert reasons["7"] == reasons["8"] == "malformed line"
     assert "longer than 255" in reasons["5"]
 
 

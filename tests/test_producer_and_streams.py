@@ -12,10 +12,10 @@ from ordercast.functions.encode import encode_orders
 from ordercast.functions.payload import decode_orders
 from ordercast.operators import generation
 from ordercast.operators.first_arrival import first_arrival_orders
-from ordercast.plans import inputs, producer_jobs, record_reports, stream_jobs
+from ordercast.plans import inputs, producer_jobs, record_reports, stream_jobs, warehouse
 from ordercast.sources.record_log import read_record_stream, read_records
 from ordercast.spec import FACT_COLUMNS
-from ordercast.streaming.ingest import IngestPaths, OrderIngest, read_fact
+from ordercast.streaming.ingest import IngestPaths, OrderIngest, deliver_batch, read_fact
 
 from . import brute_force
 from .test_decode_and_facts import _records
@@ -214,10 +214,37 @@ def test_backfill_completes_the_fact_table(spark, root):
         assert tuple(r[c] for c in FACT_COLUMNS) == tuple(first[r.OrderID][c] for c in FACT_COLUMNS)
 
 
-def test_idempotent_append_keeps_each_row_once(spark, root):
-    rows = stream_jobs.idempotent_batch_append(spark, root).collect()
-    plain = stream_jobs.ingest_orders_stream(spark, root).collect()
-    assert sorted(map(str, (r.OrderID for r in rows))) == sorted(map(str, (r.OrderID for r in plain)))
+def _same_rows(a, b, columns=FACT_COLUMNS):
+    a, b = a.select(*columns), b.select(*columns)
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_redelivery_restart_and_reingest_end_with_the_same_facts(spark, root):
+    plain = stream_jobs.ingest_orders_stream(spark, root)
+    assert _same_rows(stream_jobs.idempotent_batch_append(spark, root), plain)
+    assert _same_rows(stream_jobs.ingest_orders_restart(spark, root), plain)
+    assert _same_rows(stream_jobs.refresh_then_reingest(spark, root), plain)
+
+
+def test_a_delivered_batch_replaces_only_its_own_rows(spark, scratch):
+    # batch 2 reaches over the end of the first micro-batch and fills the second
+    rows = [(0, 1, 10), (0, 2, 11), (1, 2, 12), (2, 2, 13), (2, 3, 14)]
+    fact = os.path.join(scratch, "fact")
+    spark.createDataFrame(rows, "mb bigint, batch_id bigint, OrderID bigint").write.partitionBy("mb").parquet(fact)
+    for k, (batch, ids) in enumerate([(2, [11, 12, 13]), (1, [20]), (3, [14]), (9, [30])]):
+        again = spark.createDataFrame([(batch, i) for i in ids], "batch_id bigint, OrderID bigint")
+        deliver_batch(again, fact, batch, os.path.join(scratch, f"kept-{k}"))
+    found = sorted((r.batch_id, r.OrderID) for r in spark.read.parquet(fact).collect())
+    assert found == [(1, 20), (2, 11), (2, 12), (2, 13), (3, 14), (9, 30)]
+
+
+def test_overlong_status_goes_to_the_fact_quarantine(spark, root):
+    facts = inputs.facts(spark, root).limit(3)
+    wh = warehouse.scratch_warehouse(spark)
+    warehouse.create_star_tables(spark, wh)
+    warehouse.insert_facts(wh, facts.union(facts.withColumn("OrderStatus", F.rpad("OrderStatus", 51, "x")).select(*facts.columns)))
+    assert spark.table(wh.table(warehouse.FACT_ORDERS)).count() == 3
+    assert spark.read.parquet(wh.quarantine_path(warehouse.FACT_ORDERS)).count() == 3
 
 
 def test_daily_restaurant_stream_matches_batch(spark, root):
