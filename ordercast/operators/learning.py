@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.normalize import utc_hour
 from .dimensions import driver_vehicle, restaurant_cuisine
 
-PLAUSIBLE_MINUTES = (1, 240)  # delivery times outside this range are treated as data errors in training
+PLAUSIBLE_MINUTES = (1, 240)
 
 
 def _held_out(df: DataFrame, share_percent: int, seed: int) -> Column:
@@ -25,7 +25,7 @@ def _held_out(df: DataFrame, share_percent: int, seed: int) -> Column:
 
 
 def delivery_features(facts: DataFrame, restaurants: DataFrame, drivers: DataFrame, test_percent: int = 20,
-                      seed: int = 7) -> DataFrame:
+                      seed: int = 7, plausible_minutes: tuple[float, float] = PLAUSIBLE_MINUTES) -> DataFrame:
     rows = facts.where(F.col("DeliveryTime").isNotNull() & F.col("OrderDate").isNotNull() & F.col("OrderValue").isNotNull())
     rows = rows.join(driver_vehicle(drivers), "DriverID", "left").join(restaurant_cuisine(restaurants), "RestaurantID", "left")
     rows = rows.select(
@@ -35,7 +35,7 @@ def delivery_features(facts: DataFrame, restaurants: DataFrame, drivers: DataFra
         utc_hour("OrderDate").alias("hour"), F.col("OrderValue").cast("double").alias("order_value"),
         _held_out(facts, test_percent, seed).alias("held_out"),
     )
-    lo, hi = PLAUSIBLE_MINUTES
+    lo, hi = plausible_minutes
     train = rows.where(~F.col("held_out") & F.col("label").between(lo, hi))
     overall = train.select(F.avg("label")).scalar()
     r_mean = train.groupBy("RestaurantID").agg(F.avg("label").alias("restaurant_mean"), F.count(F.lit(1)).alias("_rn"))
@@ -55,10 +55,15 @@ def delivery_features(facts: DataFrame, restaurants: DataFrame, drivers: DataFra
     return out.drop("_rn", "_dn")
 
 
-def delivery_time_model(facts: DataFrame, restaurants: DataFrame, drivers: DataFrame, seed: int = 7) -> DataFrame:
-    """Train on the training split, score every held-out order: OrderID, actual and predicted minutes."""
-    data = delivery_features(facts, restaurants, drivers, seed=seed)
-    lo, hi = PLAUSIBLE_MINUTES
+def delivery_time_model(facts: DataFrame, restaurants: DataFrame, drivers: DataFrame, seed: int = 7,
+                        plausible_minutes: tuple[float, float] = PLAUSIBLE_MINUTES) -> DataFrame:
+    """Train on the training split, score every held-out order: OrderID, actual and predicted minutes.
+
+    Delivery times outside ``plausible_minutes`` (both ends included) are treated as data errors in training.
+    Held-out orders are scored whatever their delivery time.
+    """
+    data = delivery_features(facts, restaurants, drivers, seed=seed, plausible_minutes=plausible_minutes)
+    lo, hi = plausible_minutes
     train = data.where(~F.col("held_out") & F.col("label").between(lo, hi))
     test = data.where(F.col("held_out"))
     pipeline = Pipeline(stages=[
