@@ -12,6 +12,7 @@ from ..tables import table
 from . import (
     archives,
     decontamination,
+    exact_duplicates,
     jaccard_join,
     main_text,
     repeated_lines,
@@ -116,3 +117,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words and more that a document shares with an earlier one."""
     return repeated_passages.repeated_passages(table(spark, root, "documents"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the smallest id among texts that differ from its own in white space at most."""
+    found = exact_duplicates.exact_duplicates(table(spark, root, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
