@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from ..session import cut_lineage, work_path
 from ..tables import table
 from . import (
     archives,
+    centroids,
     decontamination,
     exact_duplicates,
     jaccard_join,
@@ -123,3 +125,14 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the smallest id among texts that differ from its own in white space at most."""
     found = exact_duplicates.exact_duplicates(table(spark, root, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding with its cluster, and how tight that cluster and the whole clustering are."""
+    members, middle = centroids.cluster(table(spark, root, "embeddings"))
+    tightness = cut_lineage(members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")))
+    digests = [(k, hashlib.sha256(",".join(map(str, row)).encode()).hexdigest()) for k, row in enumerate(middle.tolist())]
+    each = spark.createDataFrame(digests, "cluster int, centroid_sha256 string").join(tightness, "cluster")
+    total = tightness.agg(F.sum("cluster_inertia")).first()[0]
+    return members.join(F.broadcast(each), "cluster").select(  # one row for each centroid
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("bigint").alias("inertia"), "centroid_sha256")
