@@ -13,6 +13,9 @@ archives                WARC archives with one gzip member per record and an off
 main_text               article text of web pages
 sharding                balanced shards that keep linked documents together
 vector_neighbours       near-duplicate embeddings
+alignment               groups and id pairs between two tokenizers' cuts of the same texts
+centroids               exact clusters of vectors around centroids
+exact_duplicates        equal texts, compared in full
 ======================  ==========================================================================
 
 ``jobs`` applies them to tables in a folder. Operators read only the columns they name and return

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage, work_path
 from ..tables import table
 from . import (
+    alignment,
     archives,
     centroids,
     decontamination,
@@ -136,3 +137,13 @@ def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
     total = tightness.agg(F.sum("cluster_inertia")).first()[0]
     return members.join(F.broadcast(each), "cluster").select(  # one row for each centroid
         "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("bigint").alias("inertia"), "centroid_sha256")
+
+
+def token_alignments(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the byte-level and the piece tokenizer in ``folder`` (or else in TOKENIZER_DIR) cut every document."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    definition = word_bpe.read_definition(os.path.join(folder, "byte_bpe_50k.json"))
+    found = alignment.align(table(spark, root, "documents"), definition, model, digest_groups=True)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
