@@ -1,13 +1,17 @@
 """Decoding stream payloads into typed order fields, entirely with JVM-side expressions.
 
-A payload is UTF-8 JSON. It is parsed twice by ``from_json``: once into the fixed order schema
-(the typed values; a field that does not fit becomes null while the others survive), and once as a
-``map<string,string>`` that tells which keys were present with a non-null value. Comparing the two
-gives the corrupt-record flag without any Python in the row path.
+A payload is UTF-8 JSON. It is parsed twice: into the fixed order schema (the typed values; a field
+that does not fit becomes null while the others survive), and into a map of its top-level fields,
+which keeps every name and the kind of every value. The parser stops at the end of the first value
+and ignores what follows, so one parse reads the text inside an array and the other inside an object:
+text that follows the payload breaks at least one of them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,40 +31,54 @@ _OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def _typed_schema() -> str:
-    types = {c.name: c.spark_type.simpleString() for c in FACT_ORDERS.columns} | {"OrderDate": "string"}
+    # the kind of value matters where text and numbers are read differently
+    types = {c.name: c.spark_type.simpleString() for c in FACT_ORDERS.columns} | {"OrderDate": "variant", "OrderStatus": "variant"}
     return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
 
 
-def _is_object(text: Column) -> Column:
-    """Whether nothing but white space surrounds the outermost braces."""
-    return F.rlike(text, F.lit(r"(?s)^\s*\{.*\}\s*$"))
-
-
 def utc_time(text: Column) -> Column:
     """ISO date-time text as a timestamp; without an offset it is UTC. Any other text gives null."""
     known = F.when(F.rlike(text, F.lit(_DATE_TIME + _OFFSET)), text).when(F.rlike(text, F.lit(_DATE_TIME + "$")), F.concat(text, F.lit("Z")))
     return known.try_cast("timestamp")
 
 
-def _order_date(text: Column, value: Column) -> Column:
+def value_kind(value: Column) -> Column:
+    """JSON type of a parsed value: string, number, boolean, null, object or array."""
+    named = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    return (
+        F.when(F.is_variant_null(value), "null")
+        .when(named.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(named))
+        .when(value.isNotNull(), "number")
+    )
+
+
+def _order_date(value: Column) -> Column:
     """A JSON integer is epoch seconds, a JSON string a date-time."""
-    number = F.rlike(text, F.lit(r'"OrderDate"\s*:\s*[-\d]'))
-    seconds = F.when(F.rlike(value, F.lit(r"^-?\d{1,11}$")), F.timestamp_seconds(value.try_cast("bigint")))
-    return F.when(number, seconds).otherwise(utc_time(value))
+    kind, text = value_kind(value), value.cast("string")
+    seconds = F.when(F.rlike(text, F.lit(r"^-?\d{1,11}$")), F.timestamp_seconds(text.try_cast("bigint")))
+    return F.when(kind == "number", seconds).when(kind == "string", utc_time(text))
+
+
+def parsed_payload(text: Column, value_type: str = "string") -> Column:
+    """The ten order fields (case-sensitive names, bad values null) and ``fields``, a map of all top-level
+    fields to values of ``value_type``; null when the text is not exactly one JSON object."""
+    orders = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{_typed_schema()}>>", _STRICT)
+    wrapped = F.from_json(F.concat(F.lit('{"payload":'), text, F.lit("}")), f"map<string,map<string,{value_type}>>", _STRICT)
 
+    def decoded(both: Column) -> Column:
+        order, fields = F.get(both["orders"], 0), both["wrapped"]["payload"]
+        status = F.when(value_kind(order["OrderStatus"]) == "string", order["OrderStatus"].cast("string"))
+        values = {name: order[name] for name in FACT_COLUMNS} | {"OrderDate": _order_date(order["OrderDate"]), "OrderStatus": status}
+        whole = (F.size(both["orders"]) == 1) & (F.size(both["wrapped"]) == 1) & order.isNotNull() & fields.isNotNull()
+        return F.when(whole, F.struct(*[value.alias(name) for name, value in values.items()], fields.alias("fields")))
 
-def decoded_struct(text: Column) -> Column:
-    """The payload parsed into the order schema (case-sensitive names, bad fields null)."""
-    status_is_text = F.rlike(text, F.lit(r'"OrderStatus"\s*:\s*"'))
-    parsed = F.when(_is_object(text), F.from_json(text, _typed_schema(), _STRICT))
-    # within the array's function the parsed struct is a value, so the text is parsed once
-    return F.element_at(F.transform(F.array(parsed), lambda order: order.withField("OrderDate", _order_date(text, order["OrderDate"])).withField(
-        "OrderStatus", F.when(status_is_text, order["OrderStatus"]))), 1)
+    # within the function of an array, parsed values are variables, so the text is parsed once for each form
+    return F.get(F.transform(F.array(F.struct(orders.alias("orders"), wrapped.alias("wrapped"))), decoded), 0)
 
 
-def present_map(text: Column) -> Column:
-    """Raw key/value pairs of a JSON object payload; null when the payload is not an object."""
-    return F.when(_is_object(text), F.from_json(text, "map<string,string>", _STRICT))
+def _lost(order: str) -> Column:
+    """Whether a field that the payload gives a non-null value became null."""
+    return reduce(or_, [F.col(f"{order}.fields").getItem(name).isNotNull() & F.col(f"{order}.{name}").isNull() for name in FACT_COLUMNS])
 
 
 def decode_orders(records: DataFrame, keep: tuple[str, ...] = ("shard", "sequence", "arrival_ts")) -> DataFrame:
@@ -69,48 +87,24 @@ def decode_orders(records: DataFrame, keep: tuple[str, ...] = ("shard", "sequenc
     ``corrupt`` is true when the payload is not a JSON object, or when a field that is present
     with a non-null value could not be converted to its declared type.
     """
-    text = payload_text("data")
-    staged = spread(records).select(
-        *keep,
-        decoded_struct(text).alias("_o"),
-        present_map(text).alias("_m"),
-    )
-    lost = [
-        (F.col("_m").getItem(name).isNotNull() & F.col(f"_o.{name}").isNull()) for name in FACT_COLUMNS
-    ]
-    any_lost = lost[0]
-    for cond in lost[1:]:
-        any_lost = any_lost | cond
-    corrupt = F.col("_m").isNull() | F.coalesce(any_lost, F.lit(False))
-    return staged.select(
-        *keep,
-        *[F.col(f"_o.{name}").alias(name) for name in FACT_COLUMNS],
-        corrupt.alias("corrupt"),
-    )
+    staged = spread(records).select(*keep, parsed_payload(payload_text("data")).alias("_o"))
+    return staged.select(*keep, *[F.col(f"_o.{name}").alias(name) for name in FACT_COLUMNS], (F.col("_o").isNull() | F.coalesce(_lost("_o"), F.lit(False))).alias("corrupt"))
 
 
-def quarantine_reason() -> Column:
-    """Reason a decoded record cannot yield a usable order, or null when it can.
+def decode_for_quarantine(records: DataFrame) -> DataFrame:
+    """Records with the payload text, decoded fields and the reason why they cannot yield a usable order
+    (null if they can)."""
+    staged = spread(records).select("shard", "sequence", "partition_key", "arrival_ts", payload_text("data").alias("payload")).select(
+        "*", parsed_payload(F.col("payload")).alias("_o"))
+    reason = F.when(F.col("_o").isNull(), "not_object").when(_lost("_o"), "bad_field").when(F.col("_o.OrderID").isNull(), "no_key")
+    return staged.select("*", *[F.col(f"_o.{n}").alias(n) for n in FACT_COLUMNS], reason.alias("reason")).drop("_o")
 
-    Expects the columns ``_m`` (presence map) and the decoded fact columns.
-    """
-    lost = None
-    for name in FACT_COLUMNS:
-        cond = F.col("_m").getItem(name).isNotNull() & F.col(name).isNull()
-        lost = cond if lost is None else (lost | cond)
-    return (
-        F.when(F.col("_m").isNull(), F.lit("not_object"))
-        .when(F.coalesce(lost, F.lit(False)), F.lit("bad_field"))
-        .when(F.col("OrderID").isNull(), F.lit("no_key"))
-    )
 
+def payload_fields(records: DataFrame) -> DataFrame:
+    """One row per record and top-level payload field: ``arrival_ts``, the name as sent, and its JSON type.
 
-def decode_for_quarantine(records: DataFrame) -> DataFrame:
-    """Records with the payload text, decoded fields and a quarantine reason (null if usable)."""
-    text = payload_text("data")
-    staged = spread(records).select(
-        "shard", "sequence", "partition_key", "arrival_ts",
-        text.alias("payload"),
-    ).select("*", decoded_struct(F.col("payload")).alias("_o"), present_map(F.col("payload")).alias("_m"))
-    flat = staged.select("*", *[F.col(f"_o.{n}").alias(n) for n in FACT_COLUMNS]).drop("_o")
-    return flat.withColumn("reason", quarantine_reason()).drop("_m")
+    A name that a payload repeats gives one row for each type. Payloads that are not objects give none.
+    """
+    fields = F.map_entries(parsed_payload(payload_text("data"), "variant")["fields"])
+    named = F.array_distinct(F.transform(fields, lambda f: F.struct(f["key"].alias("field"), value_kind(f["value"]).alias("json_type"))))
+    return spread(records).select("arrival_ts", F.explode(named).alias("_f")).select("arrival_ts", "_f.*")

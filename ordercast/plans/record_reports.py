@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from .. import tables
 from ..functions.normalize import utc_day
-from ..functions.payload import decode_for_quarantine, decode_orders, payload_text
+from ..functions.payload import decode_for_quarantine, decode_orders, payload_fields, payload_text
 from ..operators.first_arrival import ARRIVAL_ORDER, first_arrival_orders
 from ..operators.ordered import global_row_number
 from ..session import work_path
@@ -330,3 +330,14 @@ def shard_minute_load(records: DataFrame) -> DataFrame:
 def shard_minute_throughput(spark: SparkSession, root: str) -> DataFrame:
     """Per shard and arrival minute: records, bytes, distinct keys and the hottest key's share."""
     return shard_minute_load(tables.order_records(spark, root))
+
+
+def payload_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Field names and JSON types that producers really send, and whether the order schema declares the name.
+
+    A producer that renames a field or changes its type shows up here with the time it began, while the
+    decoder would only give nulls. Names come from the payloads, so new fields appear by themselves.
+    """
+    seen = payload_fields(tables.order_records(spark, root)).groupBy("field", "json_type").agg(
+        F.count(F.lit(1)).alias("records"), F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
+    return seen.select("field", "json_type", F.col("field").isin(FACT_COLUMNS).alias("declared"), "records", "first_arrival", "last_arrival")

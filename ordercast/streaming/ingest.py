@@ -28,10 +28,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.payload import decoded_struct, payload_text, present_map, quarantine_reason
+from ..functions.payload import decode_for_quarantine
 from ..operators.first_arrival import first_per_key
 from ..operators.ordered import global_row_number
-from ..tables import spread
 from ..spec import FACT_COLUMNS
 
 _MICROS = 1_000_000
@@ -140,12 +139,7 @@ def deliver_batch(rows: DataFrame, fact_path: str, batch_id: int, staging: str)
 
 def decode_stream_records(records: DataFrame) -> DataFrame:
     """Envelopes with decoded fact fields, quarantine reason and event time in microseconds."""
-    text = payload_text("data")
-    staged = spread(records).select(
-        "shard", "sequence", "partition_key", "arrival_ts", text.alias("payload")
-    ).select("*", decoded_struct(F.col("payload")).alias("_o"), present_map(F.col("payload")).alias("_m"))
-    flat = staged.select("*", *[F.col(f"_o.{n}").alias(n) for n in FACT_COLUMNS]).drop("_o")
-    flagged = flat.withColumn("reason", quarantine_reason()).drop("_m")
+    flagged = decode_for_quarantine(records)
     # the text is only needed for quarantined records; keeping it for all would bloat the cache
     return flagged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))).withColumn(
         "_ev", F.unix_micros("OrderDate")

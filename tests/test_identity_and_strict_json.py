@@ -25,6 +25,15 @@ CASES = [  # payloads made up for the test
     ("{'OrderID': 5}", None, None, True),
     ('{"OrderID": 5} trailing', None, None, True),
     ('{"OrderID": 5, "OrderStatus": 7}', 5, None, True),
+    ('{"OrderID": 5}{"OrderID": 6}', None, None, True),
+    ('{"OrderID": 5} trailing }', None, None, True),
+    ('{"OrderID": 5}, {"OrderID": 6}', None, None, True),
+    ('{"OrderID": 5}]', None, None, True),
+    ('{"OrderID": 5}}', None, None, True),
+    ('{"OrderID": 5}, "x": {"y": 1}', None, None, True),
+    ('{"Notes": {"OrderDate": 7}, "OrderDate": "2026-03-05T12:30:00", "OrderID": 5}', 5, dt.datetime(2026, 3, 5, 12, 30), False),
+    ('{"Notes": {"OrderStatus": "x"}, "OrderStatus": {"y": 1}, "OrderID": 5}', 5, None, True),
+    ('{"OrderDate": {"y": 1}, "OrderID": 5}', 5, None, True),
 ]
 
 
