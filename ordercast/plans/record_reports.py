@@ -14,6 +14,7 @@ from ..functions.normalize import utc_day
 from ..functions.payload import decode_for_quarantine, decode_orders, payload_fields, payload_text
 from ..operators.first_arrival import ARRIVAL_ORDER, first_arrival_orders
 from ..operators.ordered import global_row_number
+from ..operators.versions import order_versions
 from ..session import work_path
 from ..spec import FACT_COLUMNS
 
@@ -341,3 +342,11 @@ def payload_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     seen = payload_fields(tables.order_records(spark, root)).groupBy("field", "json_type").agg(
         F.count(F.lit(1)).alias("records"), F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
     return seen.select("field", "json_type", F.col("field").isin(FACT_COLUMNS).alias("declared"), "records", "first_arrival", "last_arrival")
+
+
+def order_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state an order was in, with the time span in which it was the latest known and its records.
+
+    The fact table keeps an order's first record only; here, later changes of status or tip can be followed.
+    """
+    return order_versions(decode_orders(tables.order_records(spark, root), keep=ARRIVAL_ORDER))

@@ -28,6 +28,7 @@ from ..streaming.ingest import (
     read_fact,
     read_side,
 )
+from ..streaming.overdue import OverdueOrders
 from . import inputs, warehouse
 
 
@@ -229,3 +230,11 @@ def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     quarantined = read_side(spark, paths.quarantine).select(F.count(F.lit(1))).scalar()
     facts = read_fact(spark, paths.fact).select(F.count(F.lit(1))).scalar()
     return totals.select("*", quarantined.alias("quarantined"), facts.alias("facts"))
+
+
+def overdue_orders_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Orders neither delivered nor cancelled within an hour of reaching the stream, for the dispatch desk."""
+    alerts = OverdueOrders(spark, work_path(spark, "overdue"))
+    query = alerts.start(read_record_stream(spark, _log_path(root)), {"availableNow": True})
+    query.awaitTermination()
+    return alerts.raised_at_end()

@@ -79,7 +79,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def _partition_ids(spark: SparkSession, path: str, name: str) -> list[int]:
+def partition_ids(spark: SparkSession, path: str, name: str) -> list[int]:
     """Integer values of the ``name=<int>`` sub-folders of ``path`` (a folder listing, no data read)."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -100,7 +100,7 @@ def _read_before(spark: SparkSession, path: str, mb: int) -> DataFrame | None:
     return spark.read.parquet(path).where(F.col(_MB) < mb)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -112,7 +112,7 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -
 def deliver(rows: DataFrame, fact_path: str) -> None:
     """Write rows (with their ``mb`` column) to the fact folder, replacing what those micro-batch
     ids delivered before. A retried or replayed delivery therefore never doubles rows."""
-    _overwrite_partitions(rows, fact_path, [_MB])
+    overwrite_partitions(rows, fact_path, [_MB])
 
 
 def deliver_batch(rows: DataFrame, fact_path: str, batch_id: int, staging: str) -> None:
@@ -200,7 +200,7 @@ class OrderIngest:
         return f"{self.paths.state}/seen-base"
 
     def _load_carry(self, mb: int) -> _Carry | None:
-        earlier = [i for i in _partition_ids(self.spark, self._carry_path(), _MB) if i < mb]
+        earlier = [i for i in partition_ids(self.spark, self._carry_path(), _MB) if i < mb]
         if not earlier:
             return None
         r = self.spark.read.parquet(f"{self._carry_path()}/{_MB}={max(earlier)}").first()
@@ -208,7 +208,7 @@ class OrderIngest:
 
     def _save_carry(self, carry: _Carry, mb: int) -> None:
         df = self.spark.createDataFrame([carry.to_row(mb)], _Carry.schema())
-        _overwrite_partitions(df, self._carry_path(), [_MB])
+        overwrite_partitions(df, self._carry_path(), [_MB])
 
     # ------------------------------------------------------------------ slices and watermark
 
@@ -277,7 +277,7 @@ class OrderIngest:
     def _seen_before(self, mb: int) -> DataFrame | None:
         """Seen keys (k, d) written before micro-batch ``mb``: the latest compacted base plus the
         per-micro-batch partitions written after it (pruned by folder, so older ones are not read)."""
-        bases = [i for i in _partition_ids(self.spark, self._seen_base_path(), "upto") if i < mb]
+        bases = [i for i in partition_ids(self.spark, self._seen_base_path(), "upto") if i < mb]
         base_upto = max(bases) if bases else -1
         parts = []
         if bases:
@@ -435,7 +435,7 @@ class OrderIngest:
         # the seen keys and side outputs are independent: submit their jobs together
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
             done = [
-                pool.submit(_overwrite_partitions, df.withColumn(_MB, F.lit(mb).cast("bigint")), path, [_MB])
+                pool.submit(overwrite_partitions, df.withColumn(_MB, F.lit(mb).cast("bigint")), path, [_MB])
                 for df, path in outputs
             ]
             for job in done:
