@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.normalize import is_status, iso_weekday, money_sum, status_key, utc_day, utc_hour
 from ..operators import dimensions as dims
+from ..operators.concurrency import hourly_peaks
 from ..operators.keys import attach
 from . import inputs
 
@@ -526,3 +527,10 @@ def delivery_time_drift(facts: DataFrame, trailing_weeks: int = 4) -> DataFrame:
 def restaurant_prep_time_drift(spark: SparkSession, root: str) -> DataFrame:
     """Weekly change of each restaurant's mean delivery time against its trailing four weeks."""
     return delivery_time_drift(inputs.facts(spark, root))
+
+
+def peak_concurrent_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The greatest number of orders in progress at once in each hour, to plan how many drivers must be on duty."""
+    orders = inputs.facts(spark, root).where(
+        F.col("OrderDate").isNotNull() & (F.col("DeliveryTime") > 0) & ~is_status("Cancelled"))
+    return hourly_peaks(orders.withColumn("done", F.timestamp_add("MINUTE", "DeliveryTime", "OrderDate")), "OrderDate", "done")

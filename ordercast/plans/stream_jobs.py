@@ -121,9 +121,9 @@ def refresh_then_reingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest, rebuild the star (emptying factOrders), then ingest again under a fresh checkpoint."""
     wh = warehouse.scratch_warehouse(spark)
     first = run_ingest(spark, root)
-    warehouse.refresh_star(spark, wh, warehouse._extracts(spark, root))
+    warehouse.refresh_star(spark, wh, warehouse.extracts_under(spark, root))
     warehouse.insert_facts(wh, _facts_of(spark, first))
-    warehouse.refresh_star(spark, wh, warehouse._extracts(spark, root))
+    warehouse.refresh_star(spark, wh, warehouse.extracts_under(spark, root))
     # a new table generation gets its own checkpoint
     second = run_ingest(spark, root)
     warehouse.insert_facts(wh, _facts_of(spark, second))

@@ -104,7 +104,7 @@ def test_identity_on_extract(spark, data_dir):
 def test_refresh_twice_is_stable_and_empties_fact(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     wh = warehouse.scratch_warehouse(spark)
-    extracts = warehouse._extracts(spark, root)
+    extracts = warehouse.extracts_under(spark, root)
     first = sorted(tuple(r) for r in warehouse.refresh_star(spark, wh, extracts).collect())
     spark.sql(f"INSERT INTO {wh.table(warehouse.FACT_ORDERS)} (OrderID) VALUES (1)")
     second = sorted(tuple(r) for r in warehouse.refresh_star(spark, wh, extracts).collect())
