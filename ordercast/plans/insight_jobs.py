@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import tables
-from ..operators import identity, learning
+from ..operators import accounts, forecast, identity, learning, recommend
 from ..session import work_path
 from ..sources.record_log import read_record_stream
 from ..streaming import state_table
@@ -43,6 +44,37 @@ def latest_order_state(spark: SparkSession, root: str) -> DataFrame:
     return state_table.current_state(spark, changelog)
 
 
+def merge_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate accounts merged into one per identity, with all orders moved to it.
+
+    Writes the map of old to surviving ids, the merged customer dimension and the orders under surviving
+    ids. Returns one row per identity with its accounts and orders.
+    """
+    folder = work_path(spark, "merged-accounts")
+
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    survivors = written("account_map", accounts.surviving_ids(tables.dim_customers(spark, root)))
+    customers = written("customers", accounts.merged_customers(inputs.loaded_customers(spark, root), survivors))
+    orders = written("orders", accounts.moved_orders(inputs.facts(spark, root), survivors))
+    moved = F.count_if(F.col("CustomerID") != F.col("placed_as"))
+    totals = orders.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("orders"), moved.alias("moved_orders"))
+    return customers.join(totals, "CustomerID", "left").select(
+        "CustomerID", "accounts", "RegistrationDate", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("orders", "moved_orders")])
+
+
+def restaurant_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Five restaurants for each customer's next order, tested on a hidden last order."""
+    return recommend.recommend(inputs.facts(spark, root))
+
+
+def restaurant_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each restaurant's daily orders for the coming week, and the same method tested on the last known week."""
+    return forecast.forecast_demand(inputs.facts(spark, root))
+
+
 # DuckDB statement of customer_duplicate_candidates over the dim_customers table.
 DUPLICATE_CANDIDATES_SQL = """
 WITH keys AS (

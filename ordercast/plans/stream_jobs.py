@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables
-from ..operators.first_arrival import first_arrival_orders
+from ..functions.payload import decode_orders
+from ..operators.first_arrival import ARRIVAL_ORDER, first_arrival_orders, first_per_key
 from ..operators.keys import join_dimensions
-from ..session import work_path
+from ..session import cut_lineage, work_path
 from ..sources.record_log import read_record_stream
 from ..spec import FACT_COLUMNS
 from ..streaming.ingest import (
@@ -136,6 +137,13 @@ def backfill(fact: DataFrame, first_arrival: DataFrame) -> DataFrame:
     return first_arrival.join(have, "OrderID", "left_anti").select(*FACT_COLUMNS)
 
 
+def _insert(spark: SparkSession, paths: IngestPaths, rows: DataFrame) -> None:
+    """Add orders to the fact table as a batch of their own."""
+    # below every id used so far, so no earlier insert is replaced
+    own = F.lit(min(spark.read.parquet(paths.fact).agg(F.min("mb")).first()[0] or 0, 0) - 1).cast("bigint")
+    deliver(rows.select(own.alias("batch_id"), *FACT_COLUMNS, own.alias("mb")), paths.fact)
+
+
 def backfill_dropped_orders(spark: SparkSession, root: str) -> DataFrame:
     """Merge into the ingested fact table the orders the stream dropped as late; returns the inserts.
 
@@ -148,9 +156,7 @@ def backfill_dropped_orders(spark: SparkSession, root: str) -> DataFrame:
     staged = work_path(spark, "backfill")
     inserts.write.parquet(staged)
     added = spark.read.parquet(staged)
-    # below every id used so far, so no earlier backfill is replaced
-    own = F.lit(min(fact.agg(F.min("mb")).first()[0] or 0, 0) - 1).cast("bigint")
-    deliver(added.select(own.alias("batch_id"), *FACT_COLUMNS, own.alias("mb")), paths.fact)
+    _insert(spark, paths, added)
     return added
 
 
@@ -238,3 +244,31 @@ def overdue_orders_stream(spark: SparkSession, root: str) -> DataFrame:
     query = alerts.start(read_record_stream(spark, _log_path(root)), {"availableNow": True})
     query.awaitTermination()
     return alerts.raised_at_end()
+
+
+def recover_orders(spark: SparkSession, records: DataFrame, paths: IngestPaths) -> DataFrame:
+    """Insert quarantined orders whose id is known from the record's partition key; returns the inserted rows.
+
+    A record qualifies if its payload has no usable OrderID but some other order field. Orders that the log
+    or the fact table already holds are left alone, so running this again adds nothing. Records that stay
+    without an order are written to ``quarantine-left`` beside the fact table.
+    """
+    decoded = decode_orders(records, keep=(*ARRIVAL_ORDER, "partition_key"))
+    # the producer's key is the OrderID in plain decimal text
+    key = F.when(F.rlike("partition_key", F.lit(r"\A(0|-?[1-9][0-9]*)\z")), F.col("partition_key").try_cast("bigint"))
+    something = F.coalesce(*[F.col(c).cast("string") for c in FACT_COLUMNS if c != "OrderID"]).isNotNull()
+    usable = cut_lineage(decoded.where(F.col("OrderID").isNull() & something).withColumn("OrderID", key).where(F.col("OrderID").isNotNull()))
+    first = first_per_key(usable, "OrderID", ARRIVAL_ORDER, FACT_COLUMNS)
+    held = decoded.select("OrderID").where("OrderID is not null")
+    folder = work_path(spark, "recovered")
+    first.join(held, "OrderID", "left_anti").join(spark.read.parquet(paths.fact).select("OrderID"), "OrderID", "left_anti").select(*FACT_COLUMNS).write.parquet(folder)
+    added = spark.read.parquet(folder)
+    _insert(spark, paths, added)
+    left = read_side(spark, paths.quarantine).join(usable.select("shard", "sequence"), ["shard", "sequence"], "left_anti")
+    left.write.mode("overwrite").parquet(f"{paths.quarantine}-left")
+    return added
+
+
+def recover_quarantined_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders won back from the ingest's quarantine through the partition keys of their records."""
+    return recover_orders(spark, tables.order_records(spark, root), run_ingest(spark, root))
