@@ -169,7 +169,9 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                         ("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("record_id", pa.string()),
                         ("record_type", pa.string()), ("target", pa.string())]))
 
-    return cut_lineage(archives.select("archive").repartition(F.col("archive")).mapInArrow(rewrite, _INDEX))
+    # one task for each archive: paths are so short that Spark would otherwise give them all to one
+    paths = cut_lineage(archives.select("archive").distinct())
+    return cut_lineage(paths.repartitionByRange(max(paths.count(), 1), "archive").mapInArrow(rewrite, _INDEX))
 
 
 def read_payloads(index: DataFrame) -> DataFrame:

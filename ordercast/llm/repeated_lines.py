@@ -56,9 +56,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     positions = dropped.groupBy("id").agg(F.collect_set("at").alias("_dropped")).withColumnRenamed("id", id_col)
     both = docs.join(positions, id_col, "left")
     every = lines(F.col(text_col))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.coalesce("_dropped", F.array().cast("array<int>")))
-    text = F.when(F.col("_dropped").isNull(), F.coalesce(text_col, F.lit(""))).otherwise(
-        F.array_join(F.transform(kept, lambda at: F.get(every, at)), "\n"))
+
+    def kept(parts: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(parts["lines"]) - 1), parts["dropped"])
+        return F.array_join(F.transform(places, lambda at: F.get(parts["lines"], at)), "\n")
+
+    # within the function of an array, the lines are a variable: the text is split once, not for every line
+    without = F.get(F.transform(F.array(F.struct(every.alias("lines"), F.col("_dropped").alias("dropped"))), kept), 0)
+    text = F.when(F.col("_dropped").isNull(), F.coalesce(text_col, F.lit(""))).otherwise(without)
     others = [c for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
     return both.select(*others, text.alias(text_col), F.size(every).cast("bigint").alias("n_lines"),
                        F.coalesce(F.size("_dropped"), F.lit(0)).cast("bigint").alias("n_dropped"))
