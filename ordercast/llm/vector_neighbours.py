@@ -2,10 +2,12 @@
 
 Vectors are scaled to length one and cut in halves; each half has its own codebook, and a pair of codes
 is a cell. Every vector is stored in its own cell and looks for neighbours in others, nearest first.
-For every cell, a plane is known that lies between the vector and everything in the cell. A neighbour's
-offset spreads over all dimensions, so along that plane's normal it is rarely more than a few standard
-deviations: the search ends where a neighbour would need more than ``DEVIATIONS``. In few dimensions that
-is the whole radius, and nothing can be missed. Comparisons are exact.
+For every cell, a plane is known that lies between the vector and everything in the cell, and the search
+ends where that plane is too far away.
+
+How far is measured: some vectors are compared with all others, and the distances of the planes in front
+of their true neighbours tell how far a search has to reach. Where too few neighbours turn up to learn
+from, the search covers the whole radius, in which nothing can be missed. Comparisons are exact.
 """
 
 from __future__ import annotations
@@ -24,9 +26,12 @@ from .skew import by_task, in_blocks, join_by_key, whole_groups
 
 COSINE = 0.98
 SAMPLE_ROWS = 20_000
+QUERY_ROWS = 1000  # vectors compared with all others to measure the reach
+ENOUGH_LINKS = 200  # of these to learn from
+MARGIN = 4  # the searched squared distance in units of the largest that a measured neighbour needed
 CELL_ROWS = 64
+MOST_CODES = 4096  # in each half: enough for a billion vectors at CELL_ROWS each
 BLOCK = 1024
-DEVIATIONS = 4
 
 
 def codebook(points: np.ndarray, codes: int, rounds: int = 12) -> np.ndarray:
@@ -46,12 +51,17 @@ def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum((points**2).sum(1)[:, None] - 2 * points @ centres.T + (centres**2).sum(1)[None, :], 0)
 
 
-def code_bounds(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def apart(centres: np.ndarray) -> np.ndarray:
+    """Distances between the centres of a codebook."""
+    return np.sqrt(_squares(centres, centres))
+
+
+def code_bounds(points: np.ndarray, centres: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nearest code of each point, and a lower bound on the squared distance from the point to anything
     whose nearest code is another: that of the plane halfway between the two centres."""
     squares = _squares(points, centres)
     nearest = squares.argmin(axis=1)
-    between = np.sqrt(_squares(centres, centres))[nearest]
+    between = distances[nearest]
     gap = squares - squares[np.arange(len(points)), nearest][:, None]
     bound = np.where(between > 0, gap / np.where(between > 0, 2 * between, 1), 0)
     return nearest, np.maximum(bound, 0) ** 2
@@ -59,7 +69,7 @@ def code_bounds(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np
 
 def nearest_cells(first: np.ndarray, second: np.ndarray, reach: float) -> Iterator[tuple[int, int]]:
     """Pairs of codes by rising sum of their bounds, up to ``reach`` (multi-sequence traversal)."""
-    a, b = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
+    a, b = (np.flatnonzero(bounds <= reach)[np.argsort(bounds[bounds <= reach], kind="stable")] for bounds in (first, second))
     x, y = first[a].tolist(), second[b].tolist()
     heap = [(x[0] + y[0], 0, 0)]
     while heap:
@@ -79,8 +89,30 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(axis=1, keepdims=True))
 
 
+def _needed(books: tuple[np.ndarray, np.ndarray], queries: np.ndarray, labels: np.ndarray, cosine: float):
+    """How many true neighbours the queries have in each batch, and the largest bound in front of one."""
+    length, half = queries.shape[1], queries.shape[1] // 2
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bounds = [code_bounds(part, book, apart(book))[1] for part, book in zip((queries[:, :half], queries[:, half:]), books)]
+        for batch in batches:
+            batch = batch[batch["vector"].map(len).to_numpy() == length]
+            for start in range(0, len(batch), 1000):
+                part = batch[start : start + 1000]
+                unit = unit_rows(part["vector"])
+                cosines = unit @ queries.T
+                # a query's cosine with itself is one, up to rounding
+                row, query = np.nonzero((cosines >= cosine) & (cosines < 1 - 1e-12) & (part["label"].to_numpy()[:, None] == labels))
+                near = [_squares(values, book).argmin(1) for values, book in zip((unit[:, :half], unit[:, half:]), books)]
+                need = bounds[0][query, near[0][row]] + bounds[1][query, near[1][row]]
+                yield pd.DataFrame({"links": [len(row)], "need": [need.max(initial=0.0)]})
+
+    return measure
+
+
 def _visits(books: tuple[np.ndarray, np.ndarray], length: int, reach: float):
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        distances = [apart(book) for book in books]
         for batch in batches:
             usual = batch["vector"].map(len).to_numpy() == length
             # vectors of another length meet only each other, in one cell for each length
@@ -92,8 +124,8 @@ def _visits(books: tuple[np.ndarray, np.ndarray], length: int, reach: float):
                 part = rows[start : start + 200]
                 unit = unit_rows(part["vector"])
                 half = length // 2
-                near_a, bound_a = code_bounds(unit[:, :half], books[0])
-                near_b, bound_b = code_bounds(unit[:, half:], books[1])
+                near_a, bound_a = code_bounds(unit[:, :half], books[0], distances[0])
+                near_b, bound_b = code_bounds(unit[:, half:], books[1], distances[1])
                 cells = [[u * len(books[1]) + v for u, v in nearest_cells(x, y, reach)] for x, y in zip(bound_a, bound_b)]
                 at = np.repeat(np.arange(len(part)), [len(c) for c in cells])
                 cell = np.array([c for own in cells for c in own], np.int64)
@@ -131,8 +163,8 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     id reachable over such links, and whether the vector itself has that id.
 
     A vector that is null, empty or zero, or has null or non-finite components, and one without a label,
-    has no links. Codebooks are fitted on about ``sample_rows`` vectors, chosen by a hash; every vector is
-    stored and searched for. Equal vectors are one until the end, so many copies cost no more than one.
+    has no links. Codebooks are fitted on about ``sample_rows`` vectors (ten for each code, if that is more),
+    chosen by a hash; every vector is stored and searched for. Equal vectors are one until the end, so many copies cost no more than one.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<float>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -143,15 +175,20 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     classes = cut_lineage(keyed.filter("usable and id is not null").groupBy(*same).agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector")))
     total = classes.count()
-    share = min(1.0, sample_rows / max(total, 1))
-    sample = classes.filter(F.pmod(F.xxhash64(F.lit("sample"), "first"), F.lit(1_000_000)) < int(share * 1_000_000) + 1).select("vector").toPandas()
+    codes = int(np.clip(np.sqrt(total / CELL_ROWS), 2, MOST_CODES))
+    share = min(1.0, max(sample_rows, 10 * codes) / max(total, 1))
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), "first"), F.lit(1_000_000_000)) < int(share * 1_000_000_000) + 1
+    sample = classes.filter(drawn).select("label", "vector").orderBy(F.xxhash64("first")).toPandas()
     length = int(sample["vector"].map(len).mode().iloc[0]) if len(sample) else 2
-    usual = sample["vector"][sample["vector"].map(len) == length] if len(sample) else []
-    points = unit_rows(usual) if len(usual) else np.ones((1, length))
-    codes = int(np.clip(np.sqrt(total / CELL_ROWS), 2, 256))
+    usual = sample[sample["vector"].map(len) == length] if len(sample) else sample
+    points = unit_rows(usual["vector"]) if len(usual) else np.ones((1, length))
     books = codebook(points[:, : length // 2], codes), codebook(points[:, length // 2 :], codes)
 
-    reach = (2 - 2 * cosine) * min(1.0, DEVIATIONS**2 / length) + 1e-9
+    measured = classes.select("label", "vector").mapInPandas(
+        _needed(books, points[:QUERY_ROWS], usual["label"].to_numpy()[:QUERY_ROWS], cosine), "links bigint, need double")
+    links, need = measured.agg(F.coalesce(F.sum("links"), F.lit(0)), F.max("need")).first()
+    radius = 2 - 2 * cosine
+    reach = (min(radius, MARGIN * need) if links >= ENOUGH_LINKS else radius) + 1e-9
     visits = classes.select(F.col("first").alias("id"), "label", "copies", "vector").mapInPandas(
         _visits(books, length, reach), "id bigint, label int, copies bigint, vector array<float>, cell bigint, home boolean")
     visits = cut_lineage(visits)
