@@ -112,6 +112,7 @@ def _exact(words: int, threshold: float):
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches):
             for _, group in rows.groupby("task", sort=False):
+                group = group.drop_duplicates("id")  # a repeated row already counts as a copy
                 ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
                 side, own = group["side"].to_numpy(), bool(group["own"].iloc[0])
                 grams, owners = [], []
@@ -157,7 +158,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     included; ``n_links``, the number of other documents whose similarity reaches ``threshold``;
     ``copy_of``, the smallest id with exactly the same words. A text with fewer than ``words`` words
     has one n-gram of all its words. Null texts and texts without words are similar to nothing.
-    Rows without an id are left out.
+    Rows without an id are left out. A repeated row counts as one more document; rows that share an id are
+    taken to have the same text.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     sketches = cut_lineage(texts.select("id", sketch(F.col("text"), words).alias("s")).select("id", "s.*"))

@@ -183,7 +183,9 @@ def _dealt_by(rows: DataFrame, column: str) -> DataFrame:
     name = path.rsplit("/", 1)[1].replace("-", "_")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows.write.bucketBy(buckets, column).option("path", path).saveAsTable(name, format="parquet")
-    return spark.table(name)
+    dealt = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name goes, the files under ``path`` stay
+    return dealt
 
 
 def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
