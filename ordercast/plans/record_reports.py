@@ -245,6 +245,12 @@ def pick_records(records: DataFrame, shards: list[int] | None = None, after: dic
     return picked
 
 
+def first_of_shards(records: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` records of each shard. Each task keeps its own first ones, so few payloads are moved."""
+    place = F.row_number().over(Window.partitionBy("shard").orderBy("sequence"))
+    return records.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
+
+
 def replay(records: DataFrame, shards: list[int] | None = None, after: dict[int, int] | None = None,
            limit: int | None = None, page_size: int = 10) -> DataFrame:
     """Retained records of the chosen shards in sequence order from a cursor, paged.
@@ -253,11 +259,11 @@ def replay(records: DataFrame, shards: list[int] | None = None, after: dict[int,
     shard after the cursor, found by global positions so a hot shard is not one task.
     """
     picked = pick_records(records, shards, after)
+    if limit is not None:
+        picked = first_of_shards(picked, limit)
     positioned = global_row_number(picked, [F.col("shard").asc(), F.col("sequence").asc()], "_pos")
     starts = positioned.groupBy("shard").agg(F.min("_pos").alias("_start"))
     ranked = positioned.join(F.broadcast(starts), "shard").withColumn("rank", F.col("_pos") - F.col("_start"))
-    if limit is not None:
-        ranked = ranked.where(F.col("rank") < limit)
     return ranked.select(
         "shard", "sequence", "rank", F.floor(F.col("rank") / page_size).cast("bigint").alias("page"),
         "partition_key", "arrival_ts", payload_text("data").alias("payload"),

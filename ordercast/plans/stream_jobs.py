@@ -114,7 +114,7 @@ def idempotent_batch_append(spark: SparkSession, root: str) -> DataFrame:
     for batch in sorted({b for b in bounds if b is not None}):
         again = work_path(spark, "redelivery")
         read_fact(spark, paths.fact).where(F.col("batch_id") == batch).write.parquet(f"{again}/rows")
-        deliver_batch(spark.read.parquet(f"{again}/rows"), paths.fact, batch, f"{again}/kept")
+        deliver_batch(spark.read.parquet(f"{again}/rows"), paths.fact, batch)
     return read_fact(spark, paths.fact)
 
 

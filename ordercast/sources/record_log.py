@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..spec import RECORD_SCHEMA
 
+FILES_PER_TRIGGER = 200
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
@@ -30,9 +32,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return _normalised(spark.read.schema(RECORD_SCHEMA).parquet(path))
 
 
-def read_record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """The log as a streaming DataFrame of envelopes with a fixed schema.
 
+    A backlog is worked off in micro-batches of at most ``max_files_per_trigger`` files; None takes it whole.
     ``path`` may be a folder of Parquet files or a single Parquet file.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)

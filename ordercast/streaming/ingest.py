@@ -115,26 +115,49 @@ def deliver(rows: DataFrame, fact_path: str) -> None:
     overwrite_partitions(rows, fact_path, [_MB])
 
 
-def deliver_batch(rows: DataFrame, fact_path: str, batch_id: int, staging: str) -> None:
+def deliver_batch(rows: DataFrame, fact_path: str, batch_id: int) -> None:
     """Write the fact rows of one batch id, replacing what that batch delivered before.
 
     Rows of other batches stay as they are, also those of the same micro-batch. A batch may reach over
-    the end of a micro-batch, so every micro-batch folder that holds rows of it is written anew, from a
-    copy made under the new folder ``staging``.
+    the end of a micro-batch, so every micro-batch folder that holds rows of it is written anew. The new
+    folders are first written whole beside the table. After a crash at any point, either the old rows are
+    still there, or ``finish_deliveries`` completes the new ones; the next delivery begins with that.
     """
     spark = rows.sparkSession
+    finish_deliveries(spark, fact_path)
     held = spark.read.parquet(fact_path)
     own = F.col("batch_id").eqNullSafe(F.lit(batch_id))
     # a handful of values: the micro-batches that one batch reaches into
     homes = sorted(r[0] for r in held.where(own).select(_MB).distinct().collect())
     homes = homes or [held.agg(F.max(_MB)).first()[0] or 0]
+    deliveries = _deliveries(fact_path)
+    new = f"{deliveries}/delivery={max(partition_ids(spark, deliveries, 'delivery'), default=0) + 1}"
     for home in homes:
         part = held.where((F.col(_MB) == home) & ~own).drop(_MB)
         if home == homes[0]:
             part = part.unionByName(rows.select(part.columns))
-        part.write.parquet(f"{staging}/{home}")
-    for home in homes:
-        spark.read.parquet(f"{staging}/{home}").write.mode("overwrite").parquet(f"{fact_path}/{_MB}={home}")
+        part.write.parquet(f"{new}/{_MB}={home}")
+    _mark(spark, f"{new}/_whole")
+    finish_deliveries(spark, fact_path)
+
+
+def finish_deliveries(spark: SparkSession, fact_path: str) -> None:
+    """Move deliveries into the fact table that were written whole but not yet moved."""
+    deliveries = _deliveries(fact_path)
+    for number in sorted(partition_ids(spark, deliveries, "delivery")):
+        new = f"{deliveries}/delivery={number}"
+        if _path_exists(spark, f"{new}/_whole/_SUCCESS") and not _path_exists(spark, f"{new}/_moved/_SUCCESS"):
+            for home in partition_ids(spark, new, _MB):
+                spark.read.parquet(f"{new}/{_MB}={home}").write.mode("overwrite").parquet(f"{fact_path}/{_MB}={home}")
+            _mark(spark, f"{new}/_moved")
+
+
+def _deliveries(fact_path: str) -> str:
+    return f"{fact_path}/_deliveries"  # Spark's readers pass over names with an underscore
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    spark.range(1).write.mode("overwrite").parquet(path)
 
 
 def decode_stream_records(records: DataFrame) -> DataFrame:

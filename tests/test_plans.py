@@ -45,4 +45,11 @@ def test_reports_read_only_needed_columns(spark, root):
 
 def test_payload_is_parsed_once_per_report(spark, root):
     plan = _plan(order_reports.orders_by_status(spark, root))
-    assert plan.count("from_json(StructField(OrderID,LongType,true), StructField(CustomerID") == 1
+    assert plan.count("from_json(ArrayType(") == 1
+
+
+def test_limited_replay_moves_few_payloads(spark, root):
+    records = tables.order_records(spark, root)
+    assert "WindowGroupLimit" in _plan(records.transform(lambda df: record_reports.first_of_shards(df, 5)))
+    every = record_reports.replay(records).where("rank < 5").collect()
+    assert sorted(record_reports.replay(records, limit=5).collect()) == sorted(every)

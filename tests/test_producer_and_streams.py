@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from ordercast.operators.first_arrival import first_arrival_orders
 from ordercast.plans import inputs, producer_jobs, record_reports, stream_jobs, warehouse
 from ordercast.sources.record_log import read_record_stream, read_records
 from ordercast.spec import FACT_COLUMNS
+from ordercast.streaming import ingest
 from ordercast.streaming.ingest import IngestPaths, OrderIngest, deliver_batch, read_fact
 
 from . import brute_force
@@ -231,13 +233,35 @@ def test_a_delivered_batch_replaces_only_its_own_rows(spark, scratch):
     rows = [(0, 1, 10), (0, 2, 11), (1, 2, 12), (2, 2, 13), (2, 3, 14)]
     fact = os.path.join(scratch, "fact")
     spark.createDataFrame(rows, "mb bigint, batch_id bigint, OrderID bigint").write.partitionBy("mb").parquet(fact)
-    for k, (batch, ids) in enumerate([(2, [11, 12, 13]), (1, [20]), (3, [14]), (9, [30])]):
+    for batch, ids in [(2, [11, 12, 13]), (1, [20]), (3, [14]), (9, [30])]:
         again = spark.createDataFrame([(batch, i) for i in ids], "batch_id bigint, OrderID bigint")
-        deliver_batch(again, fact, batch, os.path.join(scratch, f"kept-{k}"))
+        deliver_batch(again, fact, batch)
     found = sorted((r.batch_id, r.OrderID) for r in spark.read.parquet(fact).collect())
     assert found == [(1, 20), (2, 11), (2, 12), (2, 13), (3, 14), (9, 30)]
 
 
+def test_a_crash_during_a_delivery_loses_nothing(spark, scratch, monkeypatch):
+    fact = os.path.join(scratch, "fact")
+    rows = [(0, 1, 10), (0, 2, 11), (1, 2, 12), (1, 3, 13)]
+    spark.createDataFrame(rows, "mb bigint, batch_id bigint, OrderID bigint").write.partitionBy("mb").parquet(fact)
+    again = spark.createDataFrame([(2, 21)], "batch_id bigint, OrderID bigint")
+    finish, calls = ingest.finish_deliveries, []
+
+    def crash(*args):
+        calls.append(args)
+        if len(calls) == 2:  # the new rows are written whole, and the old ones of one folder are already gone
+            shutil.rmtree(f"{fact}/mb=1")
+            raise RuntimeError("made-up crash")
+        finish(*args)
+
+    monkeypatch.setattr(ingest, "finish_deliveries", crash)
+    with pytest.raises(RuntimeError, match="made-up crash"):
+        deliver_batch(again, fact, 2)
+    monkeypatch.undo()
+    deliver_batch(again, fact, 2)
+    assert sorted(tuple(r) for r in spark.read.parquet(fact).select("batch_id", "OrderID").collect()) == [(1, 10), (2, 21), (3, 13)]
+
+
 def test_overlong_status_goes_to_the_fact_quarantine(spark, root):
     facts = inputs.facts(spark, root).limit(3)
     wh = warehouse.scratch_warehouse(spark)
