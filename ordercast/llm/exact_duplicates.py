@@ -73,3 +73,12 @@ def _placed(texts: DataFrame, digests: DataFrame, groups: DataFrame) -> DataFram
     others = texts.join(clashing, "digest", "left_semi")
     found = _winners(others.select("digest", "content", F.col("id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size")), ["digest", "content"])
     return alone.unionByName(join_by_key(others, found, ["digest", "content"]).drop("content"))
+
+
+# DuckDB statement of the documents' duplicates over the documents table.
+EXACT_COPIES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = min(doc_id) OVER same AS kept, sha256(content) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents)
+WINDOW same AS (PARTITION BY content)
+"""

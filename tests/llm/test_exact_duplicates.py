@@ -1,8 +1,10 @@
 """Exact deduplication against a plain-Python version on small made-up tables."""
 
 import hashlib
+import os
 import re
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,3 +56,11 @@ def test_job_returns_every_document(spark, rows, scratch):
 
 def test_empty_table(spark):
     assert exact_duplicates.exact_duplicates(table_of(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_job_agrees_with_sql(spark, data_dir, name):
+    root = os.path.join(data_dir, name)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{root}/documents.parquet')")
+    assert sorted(map(tuple, jobs.exact_copies(spark, root).collect())) == sorted(con.execute(exact_duplicates.EXACT_COPIES_SQL).fetchall())
