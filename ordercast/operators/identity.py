@@ -5,8 +5,9 @@ many accounts costs one row per account. Connected components are found by min-l
 propagation over those memberships: each round every key takes the smallest label among its
 members, every account the smallest label among its keys and then the label of the account that
 this label names, until no label changes. So rounds grow with the logarithm of the longest chain.
-Groups are aggregated map-side first, so a hot key is combined before the shuffle, and labels are
-checkpointed to the shared folder between rounds.
+Groups are aggregated map-side first, so a hot key is combined before the shuffle. What a key's
+members then share is written before it is joined back to them, so a key that very many accounts
+share is split over tasks. Labels are checkpointed to the shared folder between rounds.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.normalize import email_key, phone_key
 from ..session import cut_lineage
+from .keys import attach
 
 
 def match_keys(customers: DataFrame) -> DataFrame:
@@ -47,12 +49,12 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     members = cut_lineage(match_keys(customers).select(F.concat_ws(":", "kind", "key").alias("g"), "CustomerID"))
     # keys with a single account link nothing
     sizes = members.groupBy("g").agg(F.count(F.lit(1)).alias("_n"))
-    links = cut_lineage(members.join(sizes.where(F.col("_n") > 1).select("g"), "g"))
+    links = cut_lineage(attach(members, sizes.where(F.col("_n") > 1).select("g"), "g", "inner"))
     labels = cut_lineage(links.select("CustomerID").distinct().withColumn("label", F.col("CustomerID")))
     changed = True
     while changed:
         group_min = links.join(labels, "CustomerID").groupBy("g").agg(F.min("label").alias("gl"))
-        proposed = links.join(group_min, "g").groupBy("CustomerID").agg(F.min("gl").alias("new"))
+        proposed = attach(links, group_min, "g", "inner").groupBy("CustomerID").agg(F.min("gl").alias("new"))
         lowered = cut_lineage(labels.join(proposed, "CustomerID").select("CustomerID", F.col("label").alias("old"), F.least("label", "new").alias("label")))
         # a label is an account too: taking over that account's label doubles the distance covered
         onward = lowered.select(F.col("CustomerID").alias("label"), F.col("label").alias("next"))
@@ -60,6 +62,6 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
         changed = not updated.where("label < old").isEmpty()
         labels = updated.drop("old")
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sized, "label").where(F.col("cluster_size") >= 2).select(
+    return attach(labels, sized, "label", "inner").where(F.col("cluster_size") >= 2).select(
         "CustomerID", F.col("label").alias("cluster_id"), "cluster_size"
     )

@@ -48,12 +48,14 @@ def foreign_key_orphans(facts: DataFrame, parents: dict[str, DataFrame]) -> Data
     return out
 
 
-def join_dimensions(facts: DataFrame, customers: DataFrame, restaurants: DataFrame, drivers: DataFrame) -> DataFrame:
+def join_dimensions(facts: DataFrame, customers: DataFrame, restaurants: DataFrame, drivers: DataFrame,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """One wide row per order and matching dimension rows, keeping orders without a match.
 
     Left joins on the three foreign keys; a key with several dimension rows multiplies the
     order's rows. Join strategy is left to AQE: a side is broadcast only when its measured size
     is under the threshold, and skewed keys (a hot customer) are split by the skew-join rule.
+    ``keep`` names further fact columns to carry along.
     """
     c = customers.select("CustomerID", "CustomerName", "CustomerEmail", "RegistrationDate")
     r = restaurants.select("RestaurantID", "RestaurantName", "CuisineType", "RestaurantRating")
@@ -62,5 +64,5 @@ def join_dimensions(facts: DataFrame, customers: DataFrame, restaurants: DataFra
     return wide.select(
         "OrderID", "CustomerID", "RestaurantID", "DriverID", "OrderDate", "DeliveryTime", "OrderValue",
         "DeliveryFee", "TipAmount", "OrderStatus", "CustomerName", "CustomerEmail", "RegistrationDate",
-        "RestaurantName", "CuisineType", "RestaurantRating", "DriverName", "DriverVehicleType", "DriverRating",
+        "RestaurantName", "CuisineType", "RestaurantRating", "DriverName", "DriverVehicleType", "DriverRating", *keep,
     )

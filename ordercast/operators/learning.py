@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.normalize import utc_hour
 from .dimensions import driver_vehicle, restaurant_cuisine
+from .keys import attach
 
 PLAUSIBLE_MINUTES = (1, 240)
 
@@ -27,7 +28,8 @@ def _held_out(df: DataFrame, share_percent: int, seed: int) -> Column:
 def delivery_features(facts: DataFrame, restaurants: DataFrame, drivers: DataFrame, test_percent: int = 20,
                       seed: int = 7, plausible_minutes: tuple[float, float] = PLAUSIBLE_MINUTES) -> DataFrame:
     rows = facts.where(F.col("DeliveryTime").isNotNull() & F.col("OrderDate").isNotNull() & F.col("OrderValue").isNotNull())
-    rows = rows.join(driver_vehicle(drivers), "DriverID", "left").join(restaurant_cuisine(restaurants), "RestaurantID", "left")
+    # a restaurant or driver may hold a large share of all orders
+    rows = attach(attach(rows, driver_vehicle(drivers), "DriverID"), restaurant_cuisine(restaurants), "RestaurantID")
     rows = rows.select(
         "OrderID", "RestaurantID", "DriverID", F.col("DeliveryTime").cast("double").alias("label"),
         F.coalesce("vehicle_type", F.lit("unknown")).alias("vehicle_type"),
@@ -42,7 +44,7 @@ def delivery_features(facts: DataFrame, restaurants: DataFrame, drivers: DataFra
     d_mean = train.groupBy("DriverID").agg(F.avg("label").alias("driver_mean"), F.count(F.lit(1)).alias("_dn"))
     # shrink sparse histories towards the overall mean
     prior = 10.0
-    out = rows.join(r_mean, "RestaurantID", "left").join(d_mean, "DriverID", "left")
+    out = attach(attach(rows, r_mean, "RestaurantID"), d_mean, "DriverID")
     out = out.withColumn(
         "restaurant_mean",
         (F.coalesce(F.col("restaurant_mean") * F.col("_rn"), F.lit(0.0)) + overall * prior) / (F.coalesce(F.col("_rn"), F.lit(0)) + prior),

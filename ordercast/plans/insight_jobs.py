@@ -38,10 +38,10 @@ def customer_segments_kmeans(spark: SparkSession, root: str, k: int = 5) -> Data
 def latest_order_state(spark: SparkSession, root: str) -> DataFrame:
     """Current-state order table: every record merged by OrderID in arrival order, later ones winning."""
     folder = work_path(spark, "order-state")
-    changelog = f"{folder}/changelog"
+    table = f"{folder}/table"
     stream = read_record_stream(spark, f"{root.rstrip('/')}/order_records.parquet")
-    state_table.run_state_query(stream, changelog, f"{folder}/checkpoint")
-    return state_table.current_state(spark, changelog)
+    state_table.run_state_query(stream, table, f"{folder}/checkpoint")
+    return state_table.current_state(spark, table)
 
 
 def merge_customer_accounts(spark: SparkSession, root: str) -> DataFrame:

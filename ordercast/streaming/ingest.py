@@ -74,7 +74,7 @@ class IngestPaths:
         )
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
@@ -95,7 +95,7 @@ def partition_ids(spark: SparkSession, path: str, name: str) -> list[int]:
 
 def _read_before(spark: SparkSession, path: str, mb: int) -> DataFrame | None:
     """Rows of the micro-batch-partitioned table at ``path`` written by micro-batches before ``mb``."""
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).where(F.col(_MB) < mb)
 
@@ -146,7 +146,7 @@ def finish_deliveries(spark: SparkSession, fact_path: str) -> None:
     deliveries = _deliveries(fact_path)
     for number in sorted(partition_ids(spark, deliveries, "delivery")):
         new = f"{deliveries}/delivery={number}"
-        if _path_exists(spark, f"{new}/_whole/_SUCCESS") and not _path_exists(spark, f"{new}/_moved/_SUCCESS"):
+        if path_exists(spark, f"{new}/_whole/_SUCCESS") and not path_exists(spark, f"{new}/_moved/_SUCCESS"):
             for home in partition_ids(spark, new, _MB):
                 spark.read.parquet(f"{new}/{_MB}={home}").write.mode("overwrite").parquet(f"{fact_path}/{_MB}={home}")
             _mark(spark, f"{new}/_moved")
