@@ -9,6 +9,8 @@ execution can split. A side is broadcast only after its size is measured at run
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -534,3 +536,58 @@ def peak_concurrent_deliveries(spark: SparkSession, root: str) -> DataFrame:
     orders = inputs.facts(spark, root).where(
         F.col("OrderDate").isNotNull() & (F.col("DeliveryTime") > 0) & ~is_status("Cancelled"))
     return hourly_peaks(orders.withColumn("done", F.timestamp_add("MINUTE", "DeliveryTime", "OrderDate")), "OrderDate", "done")
+
+
+# ---------------------------------------------------------------- baskets and states
+
+
+def basket_shift(facts: DataFrame) -> DataFrame:
+    """Per customer with two orders or more: the first order's value and the average of all later ones.
+
+    Everything comes from one aggregation without sorting, so a customer with very many orders is combined
+    before the shuffle. Averages are computed in whole cents and round halves away from zero.
+    """
+    cents = (F.col("OrderValue") * 100).cast("bigint")
+    per = facts.where("CustomerID is not null and OrderDate is not null").groupBy("CustomerID").agg(
+        F.min(F.struct("OrderDate", "OrderID", "OrderValue")).alias("first"), (F.count(F.lit(1)) - 1).alias("later_orders"),
+        F.sum(cents).alias("cents"), F.count("OrderValue").alias("valued")).where("later_orders > 0")
+    first = F.col("first.OrderValue")
+    per = per.withColumn("cents", F.col("cents") - F.coalesce((first * 100).cast("bigint"), F.lit(0))).withColumn(
+        "valued", F.col("valued") - first.isNotNull().cast("int"))
+    average = F.when(F.col("valued") > 0, F.signum("cents").cast("bigint") * F.expr("(2 * abs(cents) + valued) div (2 * nullif(valued, 0))"))
+    later = (average.cast("decimal(18,0)") / 100).cast("decimal(8,2)")
+    return per.select("CustomerID", first.alias("first_value"), "later_orders", later.alias("later_average"),
+                      (later - first).cast("decimal(9,2)").alias("shift"))
+
+
+def repeat_order_basket_shift(spark: SparkSession, root: str) -> DataFrame:
+    """How each customer's average basket changes after the first order."""
+    return basket_shift(inputs.facts(spark, root))
+
+
+def home_state(loaded: DataFrame, key: str, address: str) -> DataFrame:
+    """(key, state): the smallest state that an address of the id ends with, as in ``Oldtown, AB 12345``."""
+    found = F.upper(F.regexp_extract(address, r" ([A-Za-z]{2}) [0-9]{5} *\z", 1))
+    return loaded.where(F.col(key).isNotNull()).groupBy(key).agg(F.coalesce(F.min(F.when(found != "", found)), F.lit(UNKNOWN)).alias("state"))
+
+
+def supply_and_demand(facts: DataFrame, customers: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Per state: its customers and restaurants, orders by its customers, from its restaurants, and both."""
+    homes = [home_state(customers, "CustomerID", "CustomerAddress"), home_state(restaurants, "RestaurantID", "RestaurantAddress")]
+    placed = attach(facts.select("CustomerID", "RestaurantID"), homes[0].withColumnRenamed("state", "buyer"), "CustomerID")
+    placed = attach(placed, homes[1].withColumnRenamed("state", "seller"), "RestaurantID")
+    flows = placed.groupBy(*[F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in ("buyer", "seller")]).agg(F.count(F.lit(1)).alias("n"))
+
+    names = ("customers", "restaurants", "ordered", "served", "local")
+
+    def part(rows: DataFrame, state: str, name: str, value: str) -> DataFrame:
+        return rows.select(F.col(state).alias("state"), *[F.expr(value if c == name else "0").cast("bigint").alias(c) for c in names])
+
+    parts = [part(homes[0], "state", "customers", "1"), part(homes[1], "state", "restaurants", "1"), part(flows, "buyer", "ordered", "n"),
+             part(flows, "seller", "served", "n"), part(flows.where("buyer = seller"), "buyer", "local", "n")]
+    return reduce(DataFrame.unionByName, parts).groupBy("state").agg(*[F.sum(c).alias(c) for c in names])
+
+
+def state_supply_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Which states order more than their own restaurants deliver."""
+    return supply_and_demand(inputs.facts(spark, root), inputs.loaded_customers(spark, root), inputs.loaded_restaurants(spark, root))
