@@ -53,3 +53,12 @@ def test_usual_payloads_are_parsed_once_and_others_as_before(spark):
         assert (row.quick is None) == (row.full is None), row
         assert row.quick is None or tuple(row.quick)[:10] == tuple(row.full)[:10], row
         assert row.k >= len(texts) or row.quick.fields is None
+
+
+def test_ingest_caches_each_record_once(spark, scratch, monkeypatch):
+    log, kept = f"{scratch}/log", []
+    made_up_records(spark).coalesce(1).write.parquet(log)
+    keep = OrderIngest._keep
+    monkeypatch.setattr(OrderIngest, "_keep", lambda self, df: kept.append(df.columns) or keep(self, df))
+    stream_jobs.run_ingest(spark, scratch, log=log)
+    assert sum("partition_key" in columns for columns in kept) == 1
