@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.normalize import utc_hour
+from ..session import cut_lineage
 from .dimensions import driver_vehicle, restaurant_cuisine
 from .keys import attach
 
@@ -105,7 +106,9 @@ def customer_features(facts: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 def customer_segments(facts: DataFrame, restaurants: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """k-means segments over standardised behaviour features; one row per customer."""
-    feats = customer_features(facts, restaurants)
+    # the features read the orders several times, and every round of the clustering reads the features
+    orders = cut_lineage(facts.select("CustomerID", "RestaurantID", "OrderValue", "TipAmount"))
+    feats = cut_lineage(customer_features(orders, restaurants))
     inputs = [c for c in feats.columns if c != "CustomerID"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="_raw"),

@@ -62,3 +62,10 @@ def test_ingest_caches_each_record_once(spark, scratch, monkeypatch):
     monkeypatch.setattr(OrderIngest, "_keep", lambda self, df: kept.append(df.columns) or keep(self, df))
     stream_jobs.run_ingest(spark, scratch, log=log)
     assert sum("partition_key" in columns for columns in kept) == 1
+
+
+def test_segments_decode_each_record_once(spark):
+    restaurants = spark.createDataFrame([(k, "thai") for k in range(5)], "RestaurantID bigint, CuisineType string")
+    records, reads = counted(spark, made_up_records(spark))
+    assert learning.customer_segments(first_arrival_orders(records), restaurants, k=2).count() == 18
+    assert reads.value == 120
