@@ -38,6 +38,8 @@ def delivery_features(facts: DataFrame, restaurants: DataFrame, drivers: DataFra
         utc_hour("OrderDate").alias("hour"), F.col("OrderValue").cast("double").alias("order_value"),
         _held_out(facts, test_percent, seed).alias("held_out"),
     )
+    # the means below read the rows again, which would decode every order anew
+    rows = cut_lineage(rows)
     lo, hi = plausible_minutes
     train = rows.where(~F.col("held_out") & F.col("label").between(lo, hi))
     overall = train.select(F.avg("label")).scalar()
@@ -65,7 +67,8 @@ def delivery_time_model(facts: DataFrame, restaurants: DataFrame, drivers: DataF
     Delivery times outside ``plausible_minutes`` (both ends included) are treated as data errors in training.
     Held-out orders are scored whatever their delivery time.
     """
-    data = delivery_features(facts, restaurants, drivers, seed=seed, plausible_minutes=plausible_minutes)
+    # every step of the training reads the features
+    data = cut_lineage(delivery_features(facts, restaurants, drivers, seed=seed, plausible_minutes=plausible_minutes))
     lo, hi = plausible_minutes
     train = data.where(~F.col("held_out") & F.col("label").between(lo, hi))
     test = data.where(F.col("held_out"))

@@ -69,3 +69,11 @@ def test_segments_decode_each_record_once(spark):
     records, reads = counted(spark, made_up_records(spark))
     assert learning.customer_segments(first_arrival_orders(records), restaurants, k=2).count() == 18
     assert reads.value == 120
+
+
+def test_delivery_model_decodes_each_record_once(spark):
+    restaurants = spark.createDataFrame([(k, "thai") for k in range(5)], "RestaurantID bigint, CuisineType string")
+    drivers = spark.createDataFrame([(k, "bike") for k in range(4)], "DriverID bigint, DriverVehicleType string")
+    records, reads = counted(spark, made_up_records(spark))
+    assert learning.delivery_time_model(first_arrival_orders(records), restaurants, drivers).count() > 0
+    assert reads.value == 120
