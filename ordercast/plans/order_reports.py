@@ -218,16 +218,17 @@ def order_value_outliers(spark: SparkSession, root: str) -> DataFrame:
     return restaurant_value_outliers(inputs.facts(spark, root))
 
 
-def distinct_customers_approx(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact order count and HyperLogLog++ distinct-customer estimate per restaurant.
+def distinct_customers_approx(facts: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact order count and HyperLogLog distinct-customer estimate per restaurant.
 
-    The sketch is mergeable, so it is built per task and merged after the shuffle; the state per
-    restaurant is a fixed-size register array whatever the data size.
+    The sketch is mergeable, so it is built per task and merged after the shuffle. It holds the customers'
+    hashes while they are few and 2**``lg_k`` registers from then on (standard error below 1%), so the many
+    restaurants with few customers need little memory.
     """
     return (
         facts.where(F.col("RestaurantID").isNotNull() & F.col("CustomerID").isNotNull())
         .groupBy("RestaurantID")
-        .agg(F.count(F.lit(1)).alias("orders"), F.approx_count_distinct("CustomerID", rsd).cast("double").alias("approx_customers"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.hll_sketch_estimate(F.hll_sketch_agg("CustomerID", lg_k)).cast("double").alias("approx_customers"))
         .withColumn("approx_customers", F.greatest(F.col("approx_customers"), F.lit(1.0)))
     )
 

@@ -77,3 +77,11 @@ def test_delivery_model_decodes_each_record_once(spark):
     records, reads = counted(spark, made_up_records(spark))
     assert learning.delivery_time_model(first_arrival_orders(records), restaurants, drivers).count() > 0
     assert reads.value == 120
+
+
+def test_customer_sketches_of_small_restaurants_are_small(spark):
+    facts = spark.range(3000).selectExpr("id % 1000 AS RestaurantID", "id AS CustomerID")
+    found = order_reports.distinct_customers_approx(facts)
+    assert {(r.orders, r.approx_customers) for r in found.collect()} == {(3, 3.0)}
+    # registers for every restaurant would be columns of the aggregate: over a thousand numbers each
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()
