@@ -85,3 +85,12 @@ def test_customer_sketches_of_small_restaurants_are_small(spark):
     assert {(r.orders, r.approx_customers) for r in found.collect()} == {(3, 3.0)}
     # registers for every restaurant would be columns of the aggregate: over a thousand numbers each
     assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_recovery_decodes_each_record_once(spark, scratch):
+    log = f"{scratch}/log"
+    made_up_records(spark).coalesce(1).write.parquet(log)
+    paths = stream_jobs.run_ingest(spark, scratch, log=log)
+    records, reads = counted(spark, read_records(spark, log))
+    assert sorted(r.OrderID for r in stream_jobs.recover_orders(spark, records, paths).collect()) == list(range(0, 120, 10))
+    assert reads.value == 120
